@@ -90,3 +90,32 @@ def settle_invoices(
         discount.cast("double").alias("DiscountTaken"),
         (payable - discount).cast("double").alias("AmountPaid"),
     )
+
+
+# Reference SQL over the cleaned tables.
+PRICE_ORDERS_SQL = """
+SELECT POID, Quantity, UnitPrice,
+       round_even(Quantity::DECIMAL(20,0) * UnitPrice::DECIMAL(24,6), 2)::DOUBLE AS TotalAmount,
+       TotalAmount AS StoredTotalAmount
+FROM clean_purchase_orders
+"""
+
+BILL_RECEIPTS_SQL = """
+SELECT GRID, POID, VendorID, ReceivedQuantity, UnitPrice, round_even(amt, 2)::DOUBLE AS InvoiceAmount,
+       tax::DOUBLE AS TaxAmount, round_even(amt + tax, 2)::DOUBLE AS TotalPayable
+FROM (SELECT g.GRID, g.POID, g.VendorID, g.ReceivedQuantity, o.UnitPrice,
+             g.ReceivedQuantity::DECIMAL(20,0) * o.UnitPrice::DECIMAL(24,6) AS amt,
+             round_even(g.ReceivedQuantity::DECIMAL(20,0) * o.UnitPrice::DECIMAL(24,6) * 0.18::DECIMAL(6,4), 2) AS tax
+      FROM clean_goods_receipts g LEFT JOIN clean_purchase_orders o ON g.POID = o.POID)
+"""
+
+SETTLE_INVOICES_SQL = """
+SELECT InvoiceID, PaymentDate, DueDate, TotalPayable, disc::DOUBLE AS DiscountTaken,
+       (TotalPayable::DECIMAL(24,6) - disc)::DOUBLE AS AmountPaid
+FROM (SELECT i.InvoiceID, p.PaymentDate, i.DueDate, i.TotalPayable,
+             CASE WHEN i.PaymentTerms = '2/10NET30' AND date_diff('day', i.DueDate, p.PaymentDate) <= 10
+                  THEN round_even(i.TotalPayable::DECIMAL(24,6) * 0.02::DECIMAL(6,4), 2)
+                  ELSE 0::DECIMAL(24,6) END AS disc
+      FROM clean_invoices i JOIN clean_payments p ON i.InvoiceID = p.InvoiceID
+      WHERE i.InvoiceStatus = 'Approved' AND p.PaymentDate IS NOT NULL)
+"""

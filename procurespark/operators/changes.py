@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procurespark.functions.expressions import parse_ymd, strip_ws
+from procurespark.functions.sqltext import date_sql, strip_sql
 from procurespark.operators.billing import line_amount
 
 ORDER_COLUMNS = [
@@ -70,3 +71,23 @@ def unknown_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Distinct change rows whose order id matches no order, for quarantine."""
     known = orders.select("POID").where(F.col("POID").isNotNull()).distinct()
     return distinct_changes(changes).join(known, "POID", "left_anti")
+
+
+# Reference SQL over the cleaned orders and the raw change feed.
+APPLY_PO_CHANGES_SQL = f"""
+, chg AS (SELECT * REPLACE ({strip_sql('POID')} AS POID) FROM (SELECT DISTINCT * FROM po_changes)),
+eff AS (SELECT POID, arg_max(ChangeSeq, (ChangedAt, ChangeSeq)) AS cs FROM chg WHERE POID IS NOT NULL GROUP BY POID),
+win AS (SELECT c.* FROM chg c JOIN eff e ON c.POID = e.POID AND c.ChangeSeq = e.cs)
+SELECT o.POID, o.VendorID, o.Material, o.Department,
+       CASE WHEN w.Op = 'U' THEN w.Quantity ELSE o.Quantity END AS Quantity,
+       CASE WHEN w.Op = 'U' THEN w.UnitPrice ELSE o.UnitPrice END AS UnitPrice,
+       CASE WHEN w.Op = 'U' THEN round_even(w.Quantity::DECIMAL(20,0) * w.UnitPrice::DECIMAL(24,6), 2)::DOUBLE
+            ELSE o.TotalAmount END AS TotalAmount,
+       o.Currency, o.PODate,
+       CASE WHEN w.Op = 'U' THEN {date_sql(strip_sql('w.ExpectedDelivery'))} ELSE o.ExpectedDelivery END
+         AS ExpectedDelivery,
+       CASE WHEN w.Op = 'U' THEN w.POStatus ELSE o.POStatus END AS POStatus,
+       o.PlantCode, o.PurchasingGroup, o.LoadedAt, w.ChangeSeq AS LastChangeSeq
+FROM clean_purchase_orders o LEFT JOIN win w ON o.POID = w.POID
+WHERE w.Op IS DISTINCT FROM 'D'
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from procurespark.functions.expressions import parse_ymd, strip_ws
+from procurespark.functions.sqltext import date_sql, strip_sql
 from procurespark.schemas import TABLES, TableSpec
 
 UNKNOWN = "Unknown"
@@ -83,3 +84,86 @@ def quality_report(raw: DataFrame, spec: TableSpec) -> DataFrame:
 def raw_quality_report(raw: dict[str, DataFrame]) -> DataFrame:
     """Quality counts for every raw table and date column (nine rows)."""
     return reduce(DataFrame.unionByName, [quality_report(raw[n], TABLES[n]) for n in TABLES])
+
+
+# Reference SQL of the cleaned tables, one SELECT per raw table.
+def _s(c: str) -> str:
+    return strip_sql(c)
+
+
+def _u(c: str) -> str:
+    return f"coalesce({strip_sql(c)}, 'Unknown')"
+
+
+def _d(c: str) -> str:
+    return date_sql(strip_sql(c))
+
+
+CLEAN_VENDOR_MASTER_SQL = f"""
+SELECT {_s('VendorID')} AS VendorID, {_u('VendorName')} AS VendorName, {_u('Country')} AS Country,
+       {_u('Category')} AS Category, {_u('PaymentTerms')} AS PaymentTerms,
+       coalesce(Rating, 0)::DOUBLE AS Rating, {_u('IsActive')} AS IsActive,
+       {_u('ContactEmail')} AS ContactEmail, coalesce(CreditLimit, 0)::BIGINT AS CreditLimit,
+       {_d('OnboardingDate')} AS OnboardingDate
+FROM (SELECT DISTINCT * FROM vendor_master)
+"""
+
+CLEAN_PURCHASE_ORDERS_SQL = f"""
+SELECT {_s('POID')} AS POID, {_s('VendorID')} AS VendorID, {_u('Material')} AS Material,
+       {_u('Department')} AS Department, coalesce(Quantity, 0)::BIGINT AS Quantity,
+       coalesce(UnitPrice, 0)::DOUBLE AS UnitPrice, coalesce(TotalAmount, 0)::DOUBLE AS TotalAmount,
+       {_u('Currency')} AS Currency, {_d('PODate')} AS PODate, {_d('ExpectedDelivery')} AS ExpectedDelivery,
+       {_s('POStatus')} AS POStatus, {_u('PlantCode')} AS PlantCode, {_s('PurchasingGroup')} AS PurchasingGroup,
+       LoadedAt
+FROM (SELECT DISTINCT * FROM purchase_orders)
+"""
+
+CLEAN_GOODS_RECEIPTS_SQL = f"""
+SELECT {_s('GRID')} AS GRID, {_s('POID')} AS POID, {_s('VendorID')} AS VendorID,
+       {_d('ReceivedDate')} AS ReceivedDate, {_d('ExpectedDate')} AS ExpectedDate,
+       coalesce(ReceivedQuantity, 0)::BIGINT AS ReceivedQuantity,
+       coalesce(OrderedQuantity, 0)::BIGINT AS OrderedQuantity,
+       {_u('GRStatus')} AS GRStatus, {_u('StorageLocation')} AS StorageLocation,
+       {_u('InspectionResult')} AS InspectionResult, LoadedAt
+FROM (SELECT DISTINCT * FROM goods_receipts)
+"""
+
+CLEAN_INVOICES_SQL = f"""
+SELECT {_s('InvoiceID')} AS InvoiceID, {_s('POID')} AS POID, {_s('GRID')} AS GRID, {_s('VendorID')} AS VendorID,
+       {_d('InvoiceDate')} AS InvoiceDate, coalesce(InvoiceAmount, 0)::DOUBLE AS InvoiceAmount,
+       coalesce(TaxAmount, 0)::DOUBLE AS TaxAmount, coalesce(TotalPayable, 0)::DOUBLE AS TotalPayable,
+       {_u('Currency')} AS Currency, {_u('InvoiceStatus')} AS InvoiceStatus, {_d('DueDate')} AS DueDate,
+       {_u('PaymentTerms')} AS PaymentTerms, {_s('DisputeNote')} AS DisputeNote, LoadedAt
+FROM (SELECT DISTINCT * FROM invoices)
+"""
+
+CLEAN_PAYMENTS_SQL = f"""
+SELECT {_s('PaymentID')} AS PaymentID, {_s('InvoiceID')} AS InvoiceID, {_s('VendorID')} AS VendorID,
+       {_d('PaymentDate')} AS PaymentDate, {_d('DueDate')} AS DueDate,
+       coalesce(AmountPaid, 0)::DOUBLE AS AmountPaid, coalesce(DiscountTaken, 0)::DOUBLE AS DiscountTaken,
+       {_u('PaymentMethod')} AS PaymentMethod, {_u('BankAccount')} AS BankAccount,
+       {_u('PaymentStatus')} AS PaymentStatus, {_u('CostCenter')} AS CostCenter, LoadedAt
+FROM (SELECT DISTINCT * FROM payments)
+"""
+
+CLEAN_TABLES_SQL = {
+    "vendor_master": CLEAN_VENDOR_MASTER_SQL,
+    "purchase_orders": CLEAN_PURCHASE_ORDERS_SQL,
+    "goods_receipts": CLEAN_GOODS_RECEIPTS_SQL,
+    "invoices": CLEAN_INVOICES_SQL,
+    "payments": CLEAN_PAYMENTS_SQL,
+}
+
+
+def _quality_sql(table: str, date_col: str, ncols: int) -> str:
+    return f"""
+SELECT '{table}' AS TableName, '{date_col}' AS DateColumn,
+       (SELECT count(*) FROM {table})::BIGINT AS RawRows, {ncols}::INTEGER AS ColumnCount,
+       ((SELECT count(*) FROM {table}) - (SELECT count(*) FROM clean_{table}))::BIGINT AS RepeatsRemoved,
+       (SELECT count(*) FROM clean_{table})::BIGINT AS CleanRows,
+       (SELECT count(*) FROM clean_{table} WHERE {date_col} IS NULL)::BIGINT AS NullDates"""
+
+
+RAW_QUALITY_REPORT_SQL = "\nUNION ALL".join(
+    _quality_sql(name, d, len(TABLES[name].columns)) for name in TABLES for d in TABLES[name].dates
+)

@@ -67,3 +67,26 @@ def approx_cycle_time_quantiles(m: DataFrame, accuracy: int = 10000) -> DataFram
             F.col("_q")[2].cast("int").alias("P99"),
         )
     )
+
+
+# Reference SQL over the master table.
+CYCLE_TIME_SUMMARY_SQL = """
+SELECT count(*)::BIGINT AS CompletedRows, avg(ProcurementCycleTime)::DOUBLE AS AvgCycleTime,
+       median(ProcurementCycleTime)::DOUBLE AS MedianCycleTime, min(ProcurementCycleTime)::INTEGER AS MinCycleTime,
+       max(ProcurementCycleTime)::INTEGER AS MaxCycleTime
+FROM master WHERE ProcurementCycleTime IS NOT NULL
+"""
+
+CYCLE_STAGE_BREAKDOWN_SQL = """
+SELECT avg(date_diff('day', PODate, ReceivedDate))::DOUBLE AS AvgOrderToReceiptDays,
+       avg(date_diff('day', ReceivedDate, InvoiceDate))::DOUBLE AS AvgReceiptToInvoiceDays,
+       avg(date_diff('day', DueDate, PaymentDate))::DOUBLE AS AvgDueToPaymentDays
+FROM master
+"""
+
+CYCLE_TIME_BY_CATEGORY_SQL = """
+SELECT Category, avg(ProcurementCycleTime)::DOUBLE AS AvgDays, median(ProcurementCycleTime)::DOUBLE AS MedianDays,
+       min(ProcurementCycleTime)::INTEGER AS MinDays, max(ProcurementCycleTime)::INTEGER AS MaxDays,
+       count(*)::BIGINT AS Count
+FROM master WHERE ProcurementCycleTime IS NOT NULL AND Category IS NOT NULL GROUP BY Category
+"""

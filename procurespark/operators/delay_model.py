@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from procurespark.functions.expressions import count_where, r2
 from procurespark.functions.joins import attach_scalars, left_join_spread
 from procurespark.functions.ranking import top_k
+from procurespark.functions.sqltext import pct_sql, r2_sql
 
 # Risk levels by minimum score, highest first; anything lower is the last label.
 RISK_LEVELS = [(55, "🔴 HIGH — Likely Delayed"), (35, "🟡 MEDIUM — Monitor Closely")]
@@ -174,3 +175,86 @@ def delay_model_backtest(m: DataFrame, cutoff: str = "2024-01-01", threshold: fl
         (F.try_divide(count_where(F.col("DelayRiskLevel") == HIGH_LEVEL).cast("double"), scored.cast("double"))
          * 100.0).alias("HighShare_Pct"),
     )
+
+
+# Reference SQL over the master table.
+VENDOR_DELAY_PROFILE_SQL = """
+SELECT VendorID, avg(IsLateDelivery)::DOUBLE AS VendorLateRate, avg(DeliveryDelayDays)::DOUBLE AS VendorAvgDelay
+FROM master WHERE VendorID IS NOT NULL GROUP BY VendorID
+"""
+
+CATEGORY_DELAY_PROFILE_SQL = """
+SELECT Category, avg(DeliveryDelayDays)::DOUBLE AS CategoryAvgDelay FROM master
+WHERE Category IS NOT NULL GROUP BY Category
+"""
+
+PLANT_DELAY_PROFILE_SQL = """
+SELECT PlantCode, avg(DeliveryDelayDays)::DOUBLE AS PlantAvgDelay FROM master
+WHERE PlantCode IS NOT NULL GROUP BY PlantCode
+"""
+
+
+def _predictions_sql(rows: str, history: str) -> str:
+    return f"""
+SELECT POID, VendorID, VendorName, Category, Material, LeadTimeDays, Quantity, TotalAmount, F1_VendorRisk,
+       F2_LeadTimeRisk, F3_QuantityRisk, F4_CategoryRisk, DelayRiskScore,
+       CASE WHEN DelayRiskScore >= 55 THEN '🔴 HIGH — Likely Delayed'
+            WHEN DelayRiskScore >= 35 THEN '🟡 MEDIUM — Monitor Closely' ELSE '🟢 LOW — Likely On Time' END
+         AS DelayRiskLevel, DeliveryDelayDays, IsLateDelivery
+FROM (
+SELECT *, {r2_sql('F1_VendorRisk + F2_LeadTimeRisk + F3_QuantityRisk + F4_CategoryRisk')} AS DelayRiskScore FROM (
+SELECT r.*, {r2_sql('coalesce(v.VendorLateRate, 0.5) * 40')} AS F1_VendorRisk,
+       (CASE WHEN LeadTimeDays IS NULL OR LeadTimeDays <= 0 THEN 25 WHEN LeadTimeDays < 7 THEN 20
+             WHEN LeadTimeDays <= 21 THEN 5 WHEN LeadTimeDays <= 45 THEN 10 ELSE 18 END)::DOUBLE AS F2_LeadTimeRisk,
+       {r2_sql('r.Quantity::DOUBLE / nullif((SELECT max(Quantity) FROM h), 0)::DOUBLE * 20')} AS F3_QuantityRisk,
+       {r2_sql('coalesce(c.CategoryAvgDelay, 0.0) / nullif((SELECT max(CategoryAvgDelay) FROM cp), 0) * 15')}
+         AS F4_CategoryRisk
+FROM (SELECT *, date_diff('day', PODate, ExpectedDelivery)::INTEGER AS LeadTimeDays FROM ({rows})) r
+LEFT JOIN (SELECT VendorID, avg(IsLateDelivery)::DOUBLE AS VendorLateRate FROM h
+           WHERE VendorID IS NOT NULL GROUP BY VendorID) v ON r.VendorID = v.VendorID
+LEFT JOIN cp c ON r.Category = c.Category))"""
+
+
+def _history_ctes(history: str) -> str:
+    return f""", h AS ({history}),
+cp AS (SELECT Category, avg(DeliveryDelayDays)::DOUBLE AS CategoryAvgDelay FROM h
+       WHERE Category IS NOT NULL GROUP BY Category)"""
+
+
+PREDICTIONS_SQL = _predictions_sql("SELECT * FROM master", "SELECT * FROM master")
+
+DELAY_RISK_PREDICTIONS_SQL = _history_ctes("SELECT * FROM master") + "\n" + PREDICTIONS_SQL
+
+_EVALUATION_SQL = f"""
+count(DeliveryDelayDays)::BIGINT AS EvaluatedRows,
+{pct_sql("count_if(DeliveryDelayDays IS NOT NULL AND coalesce(DelayRiskScore >= 35, false) = (DeliveryDelayDays > 0))",
+         "count(DeliveryDelayDays)")} AS AccuracyPct,
+{pct_sql("count_if(DeliveryDelayDays > 0)", "count(DeliveryDelayDays)")} AS AlwaysLatePct"""
+
+DELAY_MODEL_ACCURACY_SQL = _history_ctes("SELECT * FROM master") + f"""
+SELECT {_EVALUATION_SQL} FROM ({PREDICTIONS_SQL})
+"""
+
+DELAY_RISK_DISTRIBUTION_SQL = _history_ctes("SELECT * FROM master") + f"""
+, p AS ({PREDICTIONS_SQL})
+SELECT l.DelayRiskLevel, coalesce(c.n, 0)::BIGINT AS POs,
+       {pct_sql('coalesce(c.n, 0)', '(SELECT count(*) FROM p)')} AS Pct
+FROM (VALUES ('🔴 HIGH — Likely Delayed'), ('🟡 MEDIUM — Monitor Closely'), ('🟢 LOW — Likely On Time'))
+     l(DelayRiskLevel)
+LEFT JOIN (SELECT DelayRiskLevel, count(*) AS n FROM p GROUP BY 1) c ON l.DelayRiskLevel = c.DelayRiskLevel
+"""
+
+TOP_RISKY_ORDERS_SQL = _history_ctes("SELECT * FROM master") + f"""
+SELECT (row_number() OVER (ORDER BY DelayRiskScore DESC NULLS LAST, POID))::INTEGER AS Rank,
+       POID, VendorID, DelayRiskScore
+FROM (SELECT POID, max(DelayRiskScore) AS DelayRiskScore,
+             arg_min(VendorID, (-DelayRiskScore, VendorID IS NULL, VendorID)) AS VendorID
+      FROM ({PREDICTIONS_SQL}) WHERE DelayRiskLevel = '🔴 HIGH — Likely Delayed' AND POID IS NOT NULL GROUP BY POID)
+QUALIFY Rank <= 20
+"""
+
+DELAY_MODEL_BACKTEST_SQL = _history_ctes("SELECT * FROM master WHERE PODate < DATE '2024-01-01'") + f"""
+SELECT count(*)::BIGINT AS ScoredRows, {_EVALUATION_SQL},
+       {pct_sql("count_if(DelayRiskLevel = '🔴 HIGH — Likely Delayed')", "count(*)")} AS HighShare_Pct
+FROM ({_predictions_sql("SELECT * FROM master WHERE PODate >= DATE '2024-01-01'", "")})
+"""

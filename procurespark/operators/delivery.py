@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procurespark.functions.expressions import count_where
+from procurespark.functions.sqltext import pct_sql
 
 # Delivery-delay categories, tested in this order.
 DELAY_UNKNOWN = "Unknown"
@@ -78,3 +79,35 @@ def otd_vs_target(m: DataFrame, target: float = 85.0) -> DataFrame:
         (rate - F.lit(float(target))).alias("Gap_Pct"),
         (rate >= F.lit(float(target))).alias("MeetsTarget"),
     )
+
+
+# Reference SQL over the master table.
+DELAY_CATEGORY_SQL = """CASE WHEN DeliveryDelayDays IS NULL THEN 'Unknown'
+     WHEN DeliveryDelayDays < 0 THEN 'Early' WHEN DeliveryDelayDays = 0 THEN 'On Time'
+     WHEN DeliveryDelayDays <= 7 THEN 'Slight Delay (1-7d)'
+     WHEN DeliveryDelayDays <= 14 THEN 'Moderate Delay (8-14d)' ELSE 'Severe Delay (>14d)' END"""
+
+DELIVERY_SUMMARY_SQL = f"""
+SELECT count(*)::BIGINT AS TotalDeliveries, count_if(DeliveryDelayDays > 0)::BIGINT AS LateDeliveries,
+       (count(*) - count_if(DeliveryDelayDays > 0))::BIGINT AS OnTimeDeliveries,
+       {pct_sql('count(*) - count_if(DeliveryDelayDays > 0)', 'count(*)')} AS OnTimeRate_Pct,
+       {pct_sql('count_if(DeliveryDelayDays > 0)', 'count(*)')} AS LateRate_Pct,
+       avg(DeliveryDelayDays)::DOUBLE AS AvgDelay_Days, max(DeliveryDelayDays)::INTEGER AS MaxDelay_Days
+FROM master WHERE DeliveryDelayDays IS NOT NULL
+"""
+
+DELAY_DISTRIBUTION_SQL = f"""
+SELECT {DELAY_CATEGORY_SQL} AS DelayCategory, count(*)::BIGINT AS Count FROM master GROUP BY 1
+"""
+
+DELAY_BY_VENDOR_SQL = """
+SELECT VendorName, avg(DeliveryDelayDays)::DOUBLE AS AvgDelay, max(DeliveryDelayDays)::INTEGER AS MaxDelay,
+       count(*)::BIGINT AS TotalOrders
+FROM master WHERE DeliveryDelayDays IS NOT NULL AND VendorName IS NOT NULL GROUP BY VendorName
+"""
+
+OTD_VS_TARGET_SQL = f"""
+SELECT r AS OnTimeRate_Pct, 85.0::DOUBLE AS Target, r - 85.0::DOUBLE AS Gap_Pct, r >= 85.0 AS MeetsTarget
+FROM (SELECT {pct_sql('count(*) - count_if(DeliveryDelayDays > 0)', 'count(*)')} AS r
+      FROM master WHERE DeliveryDelayDays IS NOT NULL)
+"""

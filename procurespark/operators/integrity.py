@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from procurespark.functions.expressions import strip_ws
 from procurespark.functions.joins import left_join_spread
+from procurespark.functions.sqltext import strip_sql
 from procurespark.operators.changes import distinct_changes
 
 # Links between the tables: name, child table, child key, parent table, parent key, and a
@@ -98,3 +99,25 @@ def late_arrival_report(cleaned: dict[str, DataFrame], late_after_days: int = 7)
             ).select(F.lit(table).alias("TableName"), "LoadMonth", "Rows", "LateRows", "MaxLagDays")
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL over the cleaned tables and the raw change feed.
+def _orphan_sql(i: int, link: tuple) -> str:
+    name, child, key, parent, pkey, _ = link
+    child_rel = f"(SELECT DISTINCT * FROM po_changes)" if child == "po_changes" else f"clean_{child}"
+    k = strip_sql(f"c.{key}")
+    return f"""
+SELECT {i}::INTEGER AS LinkOrder, '{name}' AS Link, count(*)::BIGINT AS ChildRows,
+       count_if({k} IS NULL)::BIGINT AS NullKeys,
+       count_if({k} IS NOT NULL AND {k} NOT IN (SELECT {strip_sql(pkey)} FROM clean_{parent}
+                                                   WHERE {pkey} IS NOT NULL))::BIGINT AS Orphans
+FROM {child_rel} c"""
+
+
+ORPHAN_REPORT_SQL = "\nUNION ALL".join(_orphan_sql(i + 1, link) for i, link in enumerate(LINKS))
+
+LATE_ARRIVAL_REPORT_SQL = "\nUNION ALL".join(f"""
+SELECT '{table}' AS TableName, date_trunc('month', LoadedAt)::DATE AS LoadMonth, count(*)::BIGINT AS Rows,
+       count_if(date_diff('day', {date_col}, LoadedAt::DATE) > 7)::BIGINT AS LateRows,
+       max(date_diff('day', {date_col}, LoadedAt::DATE))::INTEGER AS MaxLagDays
+FROM clean_{table} WHERE {date_col} IS NOT NULL GROUP BY 2""" for table, date_col in DOCUMENT_DATES)

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from procurespark.functions.expressions import r2, sum_money0
 from procurespark.functions.joins import left_join_spread
+from procurespark.functions.sqltext import money_sum0_sql, r2_sql
+from procurespark.operators.cleaning import CLEAN_TABLES_SQL
 from procurespark.schemas import (
     INVOICE_COLUMNS,
     MASTER_COLUMNS,
@@ -178,3 +180,76 @@ def master_headline(m: DataFrame) -> DataFrame:
         (F.avg("IsLateDelivery") * 100.0).alias("LateDeliveryRate_Pct"),
         (F.avg("IsLatePayment") * 100.0).alias("LatePaymentRate_Pct"),
     )
+
+
+# Reference SQL of the master table, as common table expressions over the
+# cleaned tables; ``with_master`` prefixes a query over ``master`` with them.
+MASTER_JOIN_SQL = f"""
+SELECT o.POID, o.VendorID, o.Material, o.Department, o.Quantity, o.UnitPrice, o.TotalAmount, o.Currency,
+       o.PODate, o.ExpectedDelivery, o.POStatus, o.PlantCode, o.PurchasingGroup,
+       v.VendorName, v.Country, v.Category, v.PaymentTerms, v.Rating, v.IsActive, v.CreditLimit,
+       v.OnboardingDate,
+       g.GRID, g.ReceivedDate, g.ReceivedQuantity, g.OrderedQuantity, g.InspectionResult, g.GRStatus,
+       i.InvoiceID, i.InvoiceDate, i.InvoiceAmount, i.TaxAmount, i.TotalPayable, i.InvoiceStatus, i.DueDate,
+       p.PaymentID, p.PaymentDate, p.AmountPaid, p.DiscountTaken, p.PaymentMethod, p.PaymentStatus
+FROM clean_purchase_orders o
+LEFT JOIN clean_vendor_master v ON o.VendorID = v.VendorID
+LEFT JOIN clean_goods_receipts g ON o.POID = g.POID
+LEFT JOIN clean_invoices i ON o.POID = i.POID
+LEFT JOIN clean_payments p ON i.InvoiceID = p.InvoiceID
+"""
+
+MASTER_SQL = f"""
+SELECT *,
+       date_diff('day', ExpectedDelivery, ReceivedDate)::INTEGER AS DeliveryDelayDays,
+       date_diff('day', DueDate, PaymentDate)::INTEGER AS PaymentDelayDays,
+       date_diff('day', PODate, PaymentDate)::INTEGER AS ProcurementCycleTime,
+       {r2_sql('ReceivedQuantity::DOUBLE / nullif(Quantity, 0)::DOUBLE * 100')} AS QuantityFulfillmentRate,
+       CASE WHEN date_diff('day', ExpectedDelivery, ReceivedDate) > 0 THEN 1 ELSE 0 END AS IsLateDelivery,
+       CASE WHEN date_diff('day', DueDate, PaymentDate) > 0 THEN 1 ELSE 0 END AS IsLatePayment,
+       year(PODate)::INTEGER AS POYear, month(PODate)::INTEGER AS POMonth,
+       strftime(PODate, '%b') AS POMonthName,
+       CASE WHEN TotalAmount IS NULL THEN NULL
+            WHEN TotalAmount < 5000 THEN 'Small (<5K)'
+            WHEN TotalAmount < 50000 THEN 'Medium (5K–50K)'
+            WHEN TotalAmount < 200000 THEN 'Large (50K–200K)'
+            ELSE 'Strategic (>200K)' END AS SpendBand
+FROM joined WHERE PODate IS NOT NULL
+"""
+
+
+def with_master(body: str) -> str:
+    """A statement over the raw-table views: cleaned tables and master as CTEs, then ``body``.
+
+    ``body`` is either a SELECT over ``master`` or further CTEs starting
+    with a comma.
+    """
+    ctes = [f"clean_{name} AS ({sql})" for name, sql in CLEAN_TABLES_SQL.items()]
+    ctes += [f"joined AS ({MASTER_JOIN_SQL})", f"master AS ({MASTER_SQL})"]
+    head = "WITH " + ",\n".join(ctes)
+    body = body.strip()
+    return head + ("\n" if body.startswith(",") else "\n") + body
+
+
+BUILD_MASTER_SQL = f"SELECT {', '.join(MASTER_COLUMNS)} FROM master"
+
+JOIN_AUDIT_SQL = """
+SELECT 1::INTEGER AS StageOrder, 'orders' AS Stage, (SELECT count(*) FROM clean_purchase_orders)::BIGINT AS Rows
+UNION ALL SELECT 2, 'with_vendors', (SELECT count(*) FROM clean_purchase_orders o
+    LEFT JOIN clean_vendor_master v ON o.VendorID = v.VendorID)
+UNION ALL SELECT 3, 'with_receipts', (SELECT count(*) FROM clean_purchase_orders o
+    LEFT JOIN clean_vendor_master v ON o.VendorID = v.VendorID
+    LEFT JOIN clean_goods_receipts g ON o.POID = g.POID)
+UNION ALL SELECT 4, 'with_invoices', (SELECT count(*) FROM clean_purchase_orders o
+    LEFT JOIN clean_vendor_master v ON o.VendorID = v.VendorID
+    LEFT JOIN clean_goods_receipts g ON o.POID = g.POID
+    LEFT JOIN clean_invoices i ON o.POID = i.POID)
+UNION ALL SELECT 5, 'with_payments', (SELECT count(*) FROM joined)
+UNION ALL SELECT 6, 'master', (SELECT count(*) FROM master)
+"""
+
+MASTER_HEADLINE_SQL = f"""
+SELECT {money_sum0_sql('TotalAmount')} AS TotalSpend, avg(DeliveryDelayDays)::DOUBLE AS AvgDeliveryDelay,
+       avg(IsLateDelivery) * 100 AS LateDeliveryRate_Pct, avg(IsLatePayment) * 100 AS LatePaymentRate_Pct
+FROM master
+"""

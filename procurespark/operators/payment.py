@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from procurespark.functions.expressions import count_where, r2, sum_money0
+from procurespark.functions.sqltext import money_sum0_sql, pct_sql, r2_sql
 
 # Vendor terms that grant 2% off for early payment, and the discount rate.
 EARLY_PAY_TERMS = "2/10NET30"
@@ -74,3 +75,33 @@ def payment_delay_trend(m: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("Payments"), F.avg(d).cast("double").alias("AvgPaymentDelay"),
              count_where(d > 0).alias("LatePayments"))
     )
+
+
+# Reference SQL over the master table.
+PAYMENT_SUMMARY_SQL = f"""
+SELECT count(*)::BIGINT AS TotalPayments, count_if(PaymentDelayDays > 0)::BIGINT AS LatePayments,
+       (count(*) - count_if(PaymentDelayDays > 0))::BIGINT AS OnTimePayments,
+       {pct_sql('count(*) - count_if(PaymentDelayDays > 0)', 'count(*)')} AS OnTimePaymentRate_Pct,
+       avg(PaymentDelayDays)::DOUBLE AS AvgPaymentDelay_Days, avg(ProcurementCycleTime)::DOUBLE AS DPO_Days
+FROM master WHERE PaymentDelayDays IS NOT NULL
+"""
+
+DISCOUNT_LEAKAGE_SQL = f"""
+SELECT {money_sum0_sql('DiscountTaken')} AS DiscountsCaptured,
+       coalesce(sum(CASE WHEN PaymentTerms = '2/10NET30' AND DiscountTaken = 0
+                         THEN TotalPayable::DECIMAL(18,2) END)::DOUBLE, 0.0) * 0.02 AS DiscountsMissed
+FROM master
+"""
+
+PAYMENT_BY_VENDOR_SQL = f"""
+SELECT VendorName, count(InvoiceID)::BIGINT AS TotalInvoices, avg(PaymentDelayDays)::DOUBLE AS AvgPaymentDelay,
+       coalesce(sum(IsLatePayment), 0)::BIGINT AS LatePayments, {money_sum0_sql('AmountPaid')} AS TotalAmountPaid,
+       {r2_sql('(1 - sum(IsLatePayment)::DOUBLE / nullif(count(InvoiceID), 0)::DOUBLE) * 100')} AS OnTimePaymentRate
+FROM master WHERE PaymentDelayDays IS NOT NULL AND VendorName IS NOT NULL GROUP BY VendorName
+"""
+
+PAYMENT_DELAY_TREND_SQL = """
+SELECT date_trunc('month', PaymentDate)::DATE AS PaymentMonth, count(*)::BIGINT AS Payments,
+       avg(PaymentDelayDays)::DOUBLE AS AvgPaymentDelay, count_if(PaymentDelayDays > 0)::BIGINT AS LatePayments
+FROM master WHERE PaymentDate IS NOT NULL AND PaymentDelayDays IS NOT NULL GROUP BY 1
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from procurespark.functions.expressions import first_word, one_decimal_text
+from procurespark.functions.expressions import WHITE_SPACE_CLASS, first_word, one_decimal_text
 from procurespark.functions.joins import attach_scalars
 from procurespark.functions.ranking import top_k
 from procurespark.operators.vendors import RISK_KEYS, SCORECARD_KEYS
@@ -77,3 +77,45 @@ def report_risk_map(risk: DataFrame, k: int = 5) -> DataFrame:
         (F.try_divide(F.col("TotalSpend"), F.nullif(F.col("_max"), F.lit(0.0))) * 300.0 + 30.0).alias("BubbleSize"),
         F.when(F.col("_top"), first_word("VendorName")).alias("Label"),
     )
+
+
+# Reference SQL over the master table.
+def _report_sqls() -> dict[str, str]:
+    from procurespark.operators.delivery import DELAY_DISTRIBUTION_SQL
+    from procurespark.operators.spend import SPEND_BY_CATEGORY_SQL
+    from procurespark.operators.trends import SPEND_TREND_SQL
+    from procurespark.operators.vendors import RISK_SQL, SCORECARD_SQL
+
+    first_word = f"nullif(regexp_extract(VendorName, '[^{WHITE_SPACE_CLASS}]+', 0), '')"
+    one_dec = "printf('%.1f', round_even(TotalSpend / 1e6 * 10, 0) / 10)"
+    return {
+        "REPORT_CATEGORY_SPEND_SQL": f"""
+SELECT (row_number() OVER (ORDER BY TotalSpend NULLS FIRST, Category))::INTEGER AS SortOrder, Category,
+       TotalSpend / 1e6 AS SpendMillions, '$' || {one_dec} || 'M' AS Label
+FROM ({SPEND_BY_CATEGORY_SQL})""",
+        "REPORT_MONTHLY_TREND_SQL": f"""
+SELECT strftime(YearMonth, '%Y-%m') AS MonthLabel, TotalSpend / 1e6 AS SpendMillions,
+       Rolling3MonthAvg / 1e6 AS RollingMillions FROM ({SPEND_TREND_SQL})""",
+        "REPORT_VENDOR_RANKING_SQL": f"""
+SELECT (row_number() OVER (ORDER BY VendorScore DESC NULLS LAST, VendorID, VendorName, Category, Rating))::INTEGER
+         AS Rank, VendorID, {first_word} AS ShortName, VendorScore,
+       CASE WHEN VendorScore >= 70 THEN 'good' WHEN VendorScore >= 55 THEN 'average' ELSE 'poor' END AS Band
+FROM ({SCORECARD_SQL}) QUALIFY Rank <= 15""",
+        "REPORT_DELAY_SHARES_SQL": f"""
+SELECT DelayCategory, Count, Count::DOUBLE / (sum(Count) OVER ())::DOUBLE * 100 AS SharePct
+FROM ({DELAY_DISTRIBUTION_SQL})""",
+        "REPORT_RISK_MAP_SQL": f"""
+SELECT VendorID, VendorName, Category, Country, LateDeliveryRate * 100 AS LateRatePct, TotalRiskScore,
+       TotalSpend / nullif(max(TotalSpend) OVER (), 0) * 300 + 30 AS BubbleSize,
+       CASE WHEN rk <= 5 THEN {first_word} END AS Label
+FROM (SELECT *, row_number() OVER (ORDER BY TotalRiskScore DESC NULLS LAST, VendorID, VendorName, Category,
+                                   Country) AS rk FROM ({RISK_SQL}))""",
+    }
+
+
+_SQL = _report_sqls()
+REPORT_CATEGORY_SPEND_SQL = _SQL["REPORT_CATEGORY_SPEND_SQL"]
+REPORT_MONTHLY_TREND_SQL = _SQL["REPORT_MONTHLY_TREND_SQL"]
+REPORT_VENDOR_RANKING_SQL = _SQL["REPORT_VENDOR_RANKING_SQL"]
+REPORT_DELAY_SHARES_SQL = _SQL["REPORT_DELAY_SHARES_SQL"]
+REPORT_RISK_MAP_SQL = _SQL["REPORT_RISK_MAP_SQL"]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from procurespark.functions.expressions import mean_money, r2, sum_money, sum_money0
 from procurespark.functions.joins import attach_scalars
 from procurespark.functions.ranking import top_k
+from procurespark.functions.sqltext import money_avg_sql, money_sum0_sql, money_sum_sql, r2_sql
 
 
 def spend_totals(m: DataFrame) -> DataFrame:
@@ -86,3 +87,48 @@ __all__ = [
     "spend_totals", "spend_by_category", "spend_by_department", "spend_by_month",
     "spend_band_summary", "top_categories", "top_vendors_by_spend", "sum_money",
 ]
+
+
+# Reference SQL over the master table (see ``procurespark.operators.master.with_master``).
+SPEND_TOTALS_SQL = f"""
+SELECT {money_sum0_sql('TotalAmount')} AS TotalSpendUSD, {money_avg_sql('TotalAmount')} AS AvgPOValueUSD,
+       max(TotalAmount) AS MaxPOValueUSD, {money_sum0_sql('TotalPayable')} AS TotalInvoicedUSD,
+       {money_sum0_sql('AmountPaid')} AS TotalPaidUSD, {money_sum0_sql('DiscountTaken')} AS DiscountsCapturedUSD
+FROM master
+"""
+
+SPEND_BY_CATEGORY_SQL = f"""
+SELECT Category, {money_sum_sql('TotalAmount')} AS TotalSpend,
+       {r2_sql(money_sum_sql('TotalAmount') + " / (SELECT " + money_sum_sql('TotalAmount') + " FROM master) * 100")}
+         AS SpendPct
+FROM master WHERE Category IS NOT NULL GROUP BY Category
+"""
+
+SPEND_BY_DEPARTMENT_SQL = f"""
+SELECT Department, {money_sum0_sql('TotalAmount')} AS TotalSpend FROM master GROUP BY Department
+"""
+
+SPEND_BY_MONTH_SQL = f"""
+SELECT POYear AS Year, POMonth AS Month, {money_sum0_sql('TotalAmount')} AS TotalSpend
+FROM master GROUP BY POYear, POMonth
+"""
+
+SPEND_BAND_SUMMARY_SQL = f"""
+SELECT SpendBand, count(*)::BIGINT AS Orders, {money_sum0_sql('TotalAmount')} AS TotalSpend
+FROM master WHERE SpendBand IS NOT NULL GROUP BY SpendBand
+"""
+
+TOP_CATEGORIES_SQL = f"""
+SELECT (row_number() OVER (ORDER BY TotalSpend DESC NULLS LAST, Category))::INTEGER AS Rank, Category, TotalSpend
+FROM (SELECT Category, {money_sum_sql('TotalAmount')} AS TotalSpend FROM master
+      WHERE Category IS NOT NULL GROUP BY Category)
+QUALIFY Rank <= 3
+"""
+
+TOP_VENDORS_BY_SPEND_SQL = f"""
+SELECT (row_number() OVER (ORDER BY TotalSpend DESC NULLS LAST, VendorID))::INTEGER AS Rank,
+       VendorID, VendorName, TotalSpend
+FROM (SELECT VendorID, min(VendorName) AS VendorName, {money_sum0_sql('TotalAmount')} AS TotalSpend
+      FROM master WHERE VendorID IS NOT NULL GROUP BY VendorID)
+QUALIFY Rank <= 10
+"""

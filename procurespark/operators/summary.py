@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from procurespark.functions.expressions import count_where, mean_money, one_decimal_text, r2, sum_money0
 from procurespark.functions.joins import attach_scalars
+from procurespark.functions.sqltext import money_avg_sql, money_sum0_sql, pct_sql, r2_sql
 from procurespark.operators.payment import EARLY_PAY_RATE, EARLY_PAY_TERMS, missed_discount_amount
 
 KPI_NAMES = [
@@ -129,3 +130,68 @@ __all__ = [
     "KPI_NAMES", "kpi_summary", "kpi_summary_card", "dashboard_measures",
     "dashboard_measures_by_category_month", "report_kpi_cards", "attach_scalars",
 ]
+
+
+# Reference SQL over the master table.
+def _kpi_row_sql() -> str:
+    from procurespark.operators.vendors import SCORECARD_SQL
+
+    return f"""
+SELECT {r2_sql(money_sum0_sql('TotalAmount'))} AS TotalSpendUSD,
+       {r2_sql(money_sum0_sql('TotalPayable'))} AS TotalInvoicedUSD,
+       {r2_sql(money_sum0_sql('AmountPaid'))} AS TotalPaidUSD,
+       {r2_sql(money_sum0_sql('DiscountTaken'))} AS DiscountsCapturedUSD,
+       {r2_sql(money_avg_sql('TotalAmount'))} AS AvgPOValueUSD,
+       (SELECT count(*) FROM ({SCORECARD_SQL}))::BIGINT AS TotalVendors,
+       (SELECT {r2_sql('avg(VendorScore)')} FROM ({SCORECARD_SQL})) AS AvgVendorScore,
+       {r2_sql(pct_sql('count(DeliveryDelayDays) - count_if(DeliveryDelayDays > 0)', 'count(DeliveryDelayDays)'))}
+         AS OnTimeDeliveryRate_Pct,
+       {r2_sql('avg(DeliveryDelayDays)')} AS AvgDeliveryDelay_Days,
+       {r2_sql(pct_sql('count(PaymentDelayDays) - count_if(PaymentDelayDays > 0)', 'count(PaymentDelayDays)'))}
+         AS OnTimePaymentRate_Pct,
+       {r2_sql('avg(PaymentDelayDays)')} AS AvgPaymentDelay_Days,
+       {r2_sql('avg(ProcurementCycleTime)')} AS AvgCycleTime_Days,
+       {r2_sql('avg(CASE WHEN PaymentDelayDays IS NOT NULL THEN ProcurementCycleTime END)')} AS DPO_Days
+FROM master"""
+
+
+KPI_SUMMARY_SQL = _kpi_row_sql()
+
+KPI_SUMMARY_CARD_SQL = "SELECT KPI_Name, KPI_Value FROM (\n" + "\nUNION ALL ".join(
+    f"SELECT '{k}' AS KPI_Name, {k}::DOUBLE AS KPI_Value FROM ({KPI_SUMMARY_SQL})" for k in KPI_NAMES
+) + ")"
+
+
+def _one_decimal_sql(x: str) -> str:
+    return f"printf('%.1f', round_even(({x})::DOUBLE * 10, 0) / 10)"
+
+
+REPORT_KPI_CARDS_SQL = f"""
+, k AS ({KPI_SUMMARY_SQL})
+SELECT CardOrder::INTEGER AS CardOrder, Title, Value FROM (
+SELECT 1 AS CardOrder, 'Total Spend' AS Title, '$' || {_one_decimal_sql('TotalSpendUSD / 1e6')} || 'M' AS Value FROM k
+UNION ALL SELECT 2, 'Total Paid', '$' || {_one_decimal_sql('TotalPaidUSD / 1e6')} || 'M' FROM k
+UNION ALL SELECT 3, 'Avg Vendor Score', {_one_decimal_sql('AvgVendorScore')} || '/100' FROM k
+UNION ALL SELECT 4, 'Total Vendors', TotalVendors::VARCHAR FROM k
+UNION ALL SELECT 5, 'On-Time Delivery', {_one_decimal_sql('OnTimeDeliveryRate_Pct')} || '%' FROM k
+UNION ALL SELECT 6, 'Avg Delivery Delay', {_one_decimal_sql('AvgDeliveryDelay_Days')} || 'd' FROM k
+UNION ALL SELECT 7, 'On-Time Payment', {_one_decimal_sql('OnTimePaymentRate_Pct')} || '%' FROM k
+UNION ALL SELECT 8, 'Avg Cycle Time', printf('%.0f', round_even(AvgCycleTime_Days, 0)) || ' days' FROM k)
+"""
+
+
+def _dashboard_sql(by: str, where: str = "") -> str:
+    group = f"GROUP BY {by}" if by else ""
+    sel = f"{by}, " if by else ""
+    return f"""
+SELECT {sel}{money_sum0_sql('TotalAmount')} AS TotalSpend,
+       {pct_sql('count_if(DeliveryDelayDays <= 0)', 'count(POID)')} AS OnTimeDeliveryPct,
+       {pct_sql('count_if(IsLatePayment = 1)', 'count(POID)')} AS LatePaymentPct,
+       avg(ProcurementCycleTime)::DOUBLE AS AvgCycleDays,
+       coalesce(sum(CASE WHEN PaymentTerms = '2/10NET30' AND DiscountTaken = 0
+                         THEN TotalPayable::DECIMAL(18,2) * 0.02::DECIMAL(3,2) END)::DOUBLE, 0.0) AS DiscountsMissed
+FROM master {where} {group}"""
+
+
+DASHBOARD_MEASURES_SQL = _dashboard_sql("")
+DASHBOARD_MEASURES_BY_CATEGORY_MONTH_SQL = _dashboard_sql("Category, POYear, POMonth", "WHERE Category IS NOT NULL")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from procurespark.functions.expressions import mean_money, r2, sum_money0
 from procurespark.functions.joins import attach_scalars
+from procurespark.functions.sqltext import money_avg_sql, money_sum0_sql, r2_sql
 
 ANOMALY_LABEL = "⚠️ Anomaly"
 NORMAL_LABEL = "Normal"
@@ -121,3 +122,54 @@ def trend_summary(trend: DataFrame, last_n: int = 3) -> DataFrame:
         F.when(F.col("_recent_mom") > 0, F.lit(TREND_UP)).otherwise(F.lit(TREND_DOWN)).alias("TrendDirection"),
         "PeakMonth", "AnomalyCount", "AvgMonthlySpend", "LastMoMGrowth_Pct",
     )
+
+
+# Reference SQL over the master table.
+MONTHLY_SPEND_SQL = f"""
+SELECT POYear, POMonth, {money_sum0_sql('TotalAmount')} AS TotalSpend, count(POID)::BIGINT AS OrderCount,
+       {money_avg_sql('TotalAmount')} AS AvgPOValue, count(DISTINCT VendorID)::BIGINT AS UniqueVendors
+FROM master GROUP BY POYear, POMonth
+"""
+
+CATEGORY_SPEND_TREND_SQL = f"""
+SELECT POYear AS Year, POMonth AS Month, Category, {money_sum0_sql('TotalAmount')} AS TotalSpend
+FROM master WHERE Category IS NOT NULL GROUP BY POYear, POMonth, Category
+"""
+
+
+def _trend_sql(monthly: str) -> str:
+    w = "OVER (ORDER BY POYear, POMonth)"
+    s = "TotalSpend"
+    return f"""
+SELECT POYear, POMonth, TotalSpend, OrderCount, AvgPOValue, UniqueVendors, YearMonth, MoMGrowth_Pct,
+       Rolling3MonthAvg, SpendLastYear, YoYGrowth_Pct, IsAnomaly,
+       CASE WHEN IsAnomaly THEN '⚠️ Anomaly' ELSE 'Normal' END AS AnomalyLabel
+FROM (
+SELECT *, make_date(POYear, POMonth, 1) AS YearMonth,
+       {r2_sql(f'({s} / nullif(lag({s}, 1) {w}, 0) - 1) * 100')} AS MoMGrowth_Pct,
+       {r2_sql(f'avg({s}) OVER (ORDER BY POYear, POMonth ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)')}
+         AS Rolling3MonthAvg,
+       lag({s}, 12) {w} AS SpendLastYear,
+       {r2_sql(f'({s} - lag({s}, 12) {w}) / nullif(lag({s}, 12) {w}, 0) * 100')} AS YoYGrowth_Pct,
+       coalesce({s} > avg({s}) OVER () + 2 * stddev_samp({s}) OVER ()
+             OR {s} < avg({s}) OVER () - 2 * stddev_samp({s}) OVER (), false) AS IsAnomaly
+FROM ({monthly}))"""
+
+
+SPEND_TREND_SQL = _trend_sql(MONTHLY_SPEND_SQL)
+
+SPEND_TREND_FILLED_MONTHS_SQL = _trend_sql(f"""
+SELECT year(ym)::INTEGER AS POYear, month(ym)::INTEGER AS POMonth, coalesce(TotalSpend, 0.0) AS TotalSpend,
+       coalesce(OrderCount, 0)::BIGINT AS OrderCount, AvgPOValue, coalesce(UniqueVendors, 0)::BIGINT AS UniqueVendors
+FROM (SELECT unnest(generate_series(min(make_date(POYear, POMonth, 1)), max(make_date(POYear, POMonth, 1)),
+                                    INTERVAL 1 MONTH))::DATE AS ym FROM ({MONTHLY_SPEND_SQL})) cal
+LEFT JOIN ({MONTHLY_SPEND_SQL}) ms ON year(cal.ym) = ms.POYear AND month(cal.ym) = ms.POMonth""")
+
+TREND_SUMMARY_SQL = f"""
+SELECT CASE WHEN avg(CASE WHEN rk <= 3 THEN MoMGrowth_Pct END) > 0 THEN '📈 INCREASING' ELSE '📉 DECREASING' END
+         AS TrendDirection,
+       arg_min(YearMonth, (-TotalSpend, YearMonth)) AS PeakMonth,
+       count_if(IsAnomaly)::BIGINT AS AnomalyCount, avg(TotalSpend) AS AvgMonthlySpend,
+       arg_max(MoMGrowth_Pct, YearMonth, 1)[1] AS LastMoMGrowth_Pct
+FROM (SELECT *, row_number() OVER (ORDER BY YearMonth DESC) AS rk FROM ({SPEND_TREND_SQL}))
+"""

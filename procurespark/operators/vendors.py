@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from procurespark.functions.expressions import count_where, mean_hundredths, r2, safe_div, sum_money0
 from procurespark.functions.joins import attach_scalars
 from procurespark.functions.ranking import top_k
+from procurespark.functions.sqltext import money_avg_sql, money_sum0_sql, r2_sql
 
 SCORECARD_KEYS = ["VendorID", "VendorName", "Category", "Rating"]
 RISK_KEYS = ["VendorID", "VendorName", "Category", "Country"]
@@ -230,3 +231,120 @@ def vendor_portal_rows(m: DataFrame, scorecard: DataFrame) -> DataFrame:
         "VendorID", "POID", "PODate", "POStatus", "TotalAmount", "DeliveryDelayDays", "InvoiceStatus",
         "PaymentDate", "VendorScore", "PerformanceTier",
     )
+
+
+# Reference SQL over the master table.
+PERFORMANCE_TIER_SQL = """CASE WHEN VendorScore >= 85 THEN 'A - Excellent' WHEN VendorScore >= 70 THEN 'B - Good'
+     WHEN VendorScore >= 55 THEN 'C - Average' ELSE 'D - Poor' END"""
+
+
+def _scorecard_sql(late: str, deliveries: str, passed: str, where: str = "") -> str:
+    return f"""
+SELECT *, {PERFORMANCE_TIER_SQL} AS PerformanceTier FROM (
+SELECT *, {r2_sql('OnTimeDeliveryRate * 0.40::DOUBLE + AvgFulfillmentRate * 0.30::DOUBLE'
+                  ' + InspectionPassRate * 0.20::DOUBLE + Rating / 5.0 * 100.0 * 0.10::DOUBLE')} AS VendorScore
+FROM (
+SELECT *, coalesce({r2_sql('(1 - LateDeliveries::DOUBLE / nullif(TotalDeliveries, 0)::DOUBLE) * 100')}, 0.0)
+            AS OnTimeDeliveryRate,
+          coalesce({r2_sql('PassedInspections::DOUBLE / nullif(TotalDeliveries, 0)::DOUBLE * 100')}, 0.0)
+            AS InspectionPassRate
+FROM (
+SELECT VendorID, VendorName, Category, Rating, count(POID)::BIGINT AS TotalOrders,
+       {money_sum0_sql('TotalAmount')} AS TotalSpend, avg(DeliveryDelayDays)::DOUBLE AS AvgDeliveryDelay,
+       ({late})::BIGINT AS LateDeliveries, ({deliveries})::BIGINT AS TotalDeliveries,
+       {money_avg_sql('QuantityFulfillmentRate')} AS AvgFulfillmentRate, ({passed})::BIGINT AS PassedInspections
+FROM master
+WHERE VendorID IS NOT NULL AND VendorName IS NOT NULL AND Category IS NOT NULL AND Rating IS NOT NULL {where}
+GROUP BY VendorID, VendorName, Category, Rating)))"""
+
+
+_SCORECARD_BY_ORDERS = ("coalesce(sum(IsLateDelivery), 0)", "count(IsLateDelivery)",
+                        "count_if(InspectionResult = 'Passed')")
+SCORECARD_SQL = _scorecard_sql(*_SCORECARD_BY_ORDERS)
+
+VENDOR_SCORECARD_SQL = f"""
+SELECT VendorID, VendorName, Category, Rating, TotalOrders, TotalSpend, AvgDeliveryDelay, LateDeliveries,
+       TotalDeliveries, AvgFulfillmentRate, PassedInspections, OnTimeDeliveryRate, InspectionPassRate,
+       VendorScore, PerformanceTier
+FROM ({SCORECARD_SQL})
+"""
+
+VENDOR_SCORECARD_BY_DELIVERIES_SQL = VENDOR_SCORECARD_SQL.replace(SCORECARD_SQL, _scorecard_sql(
+    "count_if(DeliveryDelayDays > 0)", "count(DeliveryDelayDays)",
+    "count_if(DeliveryDelayDays IS NOT NULL AND InspectionResult = 'Passed')",
+))
+
+SLICED_SCORECARD_SQL = VENDOR_SCORECARD_SQL.replace(SCORECARD_SQL, _scorecard_sql(
+    *_SCORECARD_BY_ORDERS,
+    where="AND Category IN ('Packaging Materials', 'Industrial Chemicals') AND Country IN ('USA', 'Germany')",
+))
+
+VENDOR_TIER_SUMMARY_SQL = f"""
+SELECT PerformanceTier, count(*)::BIGINT AS VendorCount, avg(VendorScore)::DOUBLE AS AvgVendorScore
+FROM ({SCORECARD_SQL}) GROUP BY PerformanceTier
+"""
+
+TOP_VENDORS_BY_SCORE_SQL = f"""
+SELECT (row_number() OVER (ORDER BY VendorScore DESC NULLS LAST, VendorID, VendorName, Category, Rating))::INTEGER
+         AS Rank, VendorID, VendorName, VendorScore, PerformanceTier
+FROM ({SCORECARD_SQL}) QUALIFY Rank <= 3
+"""
+
+ORDERS_WITH_SCORECARD_SQL = f"""
+SELECT m.POID, m.VendorID, m.TotalAmount, s.VendorScore, s.PerformanceTier
+FROM master m LEFT JOIN ({SCORECARD_SQL}) s
+  ON m.VendorID = s.VendorID AND m.VendorName = s.VendorName AND m.Category = s.Category AND m.Rating = s.Rating
+"""
+
+VENDOR_PORTAL_EXTRACT_SQL = f"""
+SELECT m.VendorID, m.POID, m.PODate, m.POStatus, m.TotalAmount, m.DeliveryDelayDays, m.InvoiceStatus,
+       m.PaymentDate, s.VendorScore, s.PerformanceTier
+FROM master m JOIN ({SCORECARD_SQL}) s
+  ON m.VendorID = s.VendorID AND m.VendorName = s.VendorName AND m.Category = s.Category AND m.Rating = s.Rating
+"""
+
+RISK_SQL = f"""
+SELECT *, CASE WHEN TotalRiskScore >= 12 THEN '🔴 HIGH RISK' WHEN TotalRiskScore >= 7 THEN '🟡 MEDIUM RISK'
+               ELSE '🟢 LOW RISK' END AS RiskTier FROM (
+SELECT *, {r2_sql('Risk_Delivery * 0.30::DOUBLE + Risk_Fulfillment * 0.20::DOUBLE + Risk_Dispute * 0.20::DOUBLE'
+                  ' + Risk_Quality * 0.20::DOUBLE + Risk_Concentration * 0.10::DOUBLE')} AS TotalRiskScore FROM (
+SELECT *, {r2_sql('LateDeliveryRate * 20')} AS Risk_Delivery,
+          {r2_sql('(1 - AvgFulfillmentRate / 100) * 20')} AS Risk_Fulfillment,
+          {r2_sql('DisputeRate * 20')} AS Risk_Dispute, {r2_sql('FailureRate * 20')} AS Risk_Quality,
+          {r2_sql('SpendSharePct / 100 * 20')} AS Risk_Concentration FROM (
+SELECT *, coalesce(LateDeliveryCount::DOUBLE / nullif(TotalDeliveries, 0)::DOUBLE, 0.0) AS LateDeliveryRate,
+          coalesce(DisputedInvoices::DOUBLE / nullif(TotalOrders, 0)::DOUBLE, 0.0) AS DisputeRate,
+          coalesce(FailedInspections::DOUBLE / nullif(TotalDeliveries, 0)::DOUBLE, 0.0) AS FailureRate,
+          TotalSpend / (sum(_spend) OVER ())::DOUBLE * 100 AS SpendSharePct FROM (
+SELECT VendorID, VendorName, Category, Country, count(POID)::BIGINT AS TotalOrders,
+       sum(TotalAmount::DECIMAL(18,2)) AS _spend, {money_sum0_sql('TotalAmount')} AS TotalSpend,
+       avg(DeliveryDelayDays)::DOUBLE AS AvgDeliveryDelay,
+       coalesce(sum(IsLateDelivery), 0)::BIGINT AS LateDeliveryCount, count(IsLateDelivery)::BIGINT AS TotalDeliveries,
+       {money_avg_sql('QuantityFulfillmentRate')} AS AvgFulfillmentRate,
+       count_if(InvoiceStatus = 'Disputed')::BIGINT AS DisputedInvoices,
+       count_if(InspectionResult = 'Failed')::BIGINT AS FailedInspections,
+       coalesce(sum(IsLatePayment), 0)::BIGINT AS LatePaymentCount, count(IsLatePayment)::BIGINT AS TotalPayments,
+       avg(ProcurementCycleTime)::DOUBLE AS AvgCycleTime
+FROM master
+WHERE VendorID IS NOT NULL AND VendorName IS NOT NULL AND Category IS NOT NULL AND Country IS NOT NULL
+GROUP BY VendorID, VendorName, Category, Country))))"""
+
+VENDOR_RISK_SCORES_SQL = f"""
+SELECT VendorID, VendorName, Category, Country, TotalOrders, TotalSpend, AvgDeliveryDelay, LateDeliveryCount,
+       TotalDeliveries, AvgFulfillmentRate, DisputedInvoices, FailedInspections, LatePaymentCount, TotalPayments,
+       AvgCycleTime, LateDeliveryRate, Risk_Delivery, Risk_Fulfillment, DisputeRate, Risk_Dispute, FailureRate,
+       Risk_Quality, SpendSharePct, Risk_Concentration, TotalRiskScore, RiskTier
+FROM ({RISK_SQL})
+"""
+
+RISK_TIER_SUMMARY_SQL = f"""
+SELECT t.RiskTier, coalesce(c.n, 0)::BIGINT AS VendorCount
+FROM (VALUES ('🔴 HIGH RISK'), ('🟡 MEDIUM RISK'), ('🟢 LOW RISK')) t(RiskTier)
+LEFT JOIN (SELECT RiskTier, count(*) AS n FROM ({RISK_SQL}) GROUP BY RiskTier) c ON t.RiskTier = c.RiskTier
+"""
+
+TOP_RISKY_VENDORS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY TotalRiskScore DESC NULLS LAST, VendorID, VendorName, Category, Country))::INTEGER
+         AS Rank, VendorID, VendorName, TotalRiskScore, RiskTier
+FROM ({RISK_SQL}) QUALIFY Rank <= 5
+"""
