@@ -347,3 +347,27 @@ def orphan_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return integrity.late_arrival_report(cleaned_tables(spark, tables_dir))
+
+
+# Jobs that write: each run gets its own folder under the session's shared folder.
+
+def export_master_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from procurespark.plans.exports import export_master_csv as export
+    from procurespark.session import run_folder
+
+    return export(spark, master_table(spark, tables_dir), run_folder(spark, "master-csv"))
+
+
+def vendor_portal_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from procurespark.plans.exports import export_vendor_portal
+    from procurespark.session import run_folder
+
+    m = master_table(spark, tables_dir)
+    return export_vendor_portal(spark, m, vendors.vendor_scorecard(m), run_folder(spark, "vendor-portal"))
+
+
+def refresh_all_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from procurespark.plans.refresh import refresh_all_outputs as refresh
+    from procurespark.session import run_folder
+
+    return refresh(spark, tables_dir, run_folder(spark, "refresh"))
