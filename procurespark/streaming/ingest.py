@@ -46,10 +46,23 @@ def _run(query_builder, checkpoint: str, available_now: bool = True, timeout_s:
 
 def _batch_writer(sink: str, fn):
     def write(batch: DataFrame, batch_id: int) -> None:
-        fn(batch).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id:09d}")
+        fn(batch.drop(EVENT_TIME)).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id:09d}")
     return write
 
 
+# Watermarks need a zoned timestamp; the load time is zone-less, so the event
+# time is its zoned copy (an order-preserving cast, derived from the row).
+EVENT_TIME = "_event_time"
+
+
+def _dedup(rows: DataFrame, delay: str, subset: list[str] | None = None) -> DataFrame:
+    """Drop replays of a row (or of a business key) seen within ``delay`` of load time."""
+    timed = rows.withColumn(EVENT_TIME, F.col("LoadedAt").cast("timestamp")).withWatermark(EVENT_TIME, delay)
+    if subset is None:
+        return timed.dropDuplicatesWithinWatermark()
+    return timed.dropDuplicatesWithinWatermark(subset)
+
+
 def _read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(sink)
 
@@ -81,7 +94,7 @@ def start_daily_spend(
 ):
     """Stream order rows into per-batch partial day totals (see ``daily_spend_result``)."""
     cleaned = _source(spark, source, PURCHASE_ORDERS.raw, files_per_batch).select(*clean_columns(PURCHASE_ORDERS))
-    unique = cleaned.withWatermark("LoadedAt", dedup_delay).dropDuplicatesWithinWatermark()
+    unique = _dedup(cleaned, dedup_delay)
     writer = _batch_writer(sink, lambda b: daily_spend_partials(b, lateness_days))
     return _run(unique.writeStream.foreachBatch(writer), checkpoint, available_now)
 
@@ -140,7 +153,7 @@ def start_vendor_delivery_monitor(
 ):
     """Stream receipts, match them to their orders and write per-batch weekly partials."""
     cleaned = _source(spark, source, GOODS_RECEIPTS.raw, files_per_batch).select(*clean_columns(GOODS_RECEIPTS))
-    unique = cleaned.withWatermark("LoadedAt", dedup_delay).dropDuplicatesWithinWatermark()
+    unique = _dedup(cleaned, dedup_delay)
     matched = unique.where(F.col("ReceivedDate").isNotNull()).join(expected_delivery_by_order(orders), "POID", "inner")
     return _run(matched.writeStream.foreachBatch(_batch_writer(sink, delivery_partials)), checkpoint, available_now)
 
@@ -170,11 +183,7 @@ def start_payment_ingest(
 ):
     """Stream payments into a cleaned table, one row per payment id, exactly once."""
     cleaned = _source(spark, source, PAYMENTS.raw, files_per_batch).select(*clean_columns(PAYMENTS))
-    unique = (
-        cleaned.where(F.col("PaymentID").isNotNull())
-        .withWatermark("LoadedAt", dedup_delay)
-        .dropDuplicatesWithinWatermark(["PaymentID"])
-    )
+    unique = _dedup(cleaned.where(F.col("PaymentID").isNotNull()), dedup_delay, ["PaymentID"])
     return _run(unique.writeStream.foreachBatch(_batch_writer(table, lambda b: b)), checkpoint, available_now)
 
 
