@@ -371,3 +371,36 @@ def refresh_all_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     from procurespark.session import run_folder
 
     return refresh(spark, tables_dir, run_folder(spark, "refresh"))
+
+
+# Learned models and text classification.
+
+def learned_delay_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the late-delivery classifier, save it with its held-out metrics, and return the predictions."""
+    from pyspark.sql import functions as F
+
+    from procurespark.operators.learning import classifier_metrics, delivery_labels, learned_delay_classifier as fit
+    from procurespark.session import run_folder
+
+    m = master_table(spark, tables_dir)
+    folder = run_folder(spark, "delay-classifier")
+    preds, _model, scored = fit(m, model_path=f"{folder}/model")
+    train_late = (
+        delivery_labels(m.where(F.col("PODate") < F.lit("2024-07-01").cast("date")))
+        .agg(F.avg("label").alias("r")).first()["r"]
+    )
+    classifier_metrics(scored, (train_late or 0.0) > 0.5).coalesce(1).write.mode("overwrite").json(
+        f"{folder}/metrics")
+    return preds
+
+
+def monthly_spend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from procurespark.operators.learning import monthly_spend_forecast as forecast
+
+    return forecast(trends.monthly_spend(master_table(spark, tables_dir)))
+
+
+def dispute_root_cause_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from procurespark.operators.disputes import classify_disputes
+
+    return classify_disputes(clean_invoices(spark, tables_dir))
