@@ -227,9 +227,9 @@ DELAY_RISK_PREDICTIONS_SQL = _history_ctes("SELECT * FROM master") + "\n" + PRED
 
 _EVALUATION_SQL = f"""
 count(DeliveryDelayDays)::BIGINT AS EvaluatedRows,
-{pct_sql("count_if(DeliveryDelayDays IS NOT NULL AND coalesce(DelayRiskScore >= 35, false) = (DeliveryDelayDays > 0))",
+{pct_sql("count_if(coalesce(DeliveryDelayDays IS NOT NULL AND coalesce(DelayRiskScore >= 35, false) = (DeliveryDelayDays > 0), false))",
          "count(DeliveryDelayDays)")} AS AccuracyPct,
-{pct_sql("count_if(DeliveryDelayDays > 0)", "count(DeliveryDelayDays)")} AS AlwaysLatePct"""
+{pct_sql("count_if(coalesce(DeliveryDelayDays > 0, false))", "count(DeliveryDelayDays)")} AS AlwaysLatePct"""
 
 DELAY_MODEL_ACCURACY_SQL = _history_ctes("SELECT * FROM master") + f"""
 SELECT {_EVALUATION_SQL} FROM ({PREDICTIONS_SQL})
@@ -255,6 +255,6 @@ QUALIFY Rank <= 20
 
 DELAY_MODEL_BACKTEST_SQL = _history_ctes("SELECT * FROM master WHERE PODate < DATE '2024-01-01'") + f"""
 SELECT count(*)::BIGINT AS ScoredRows, {_EVALUATION_SQL},
-       {pct_sql("count_if(DelayRiskLevel = '🔴 HIGH — Likely Delayed')", "count(*)")} AS HighShare_Pct
+       {pct_sql("count_if(coalesce(DelayRiskLevel = '🔴 HIGH — Likely Delayed', false))", "count(*)")} AS HighShare_Pct
 FROM ({_predictions_sql("SELECT * FROM master WHERE PODate >= DATE '2024-01-01'", "")})
 """

@@ -88,10 +88,10 @@ DELAY_CATEGORY_SQL = """CASE WHEN DeliveryDelayDays IS NULL THEN 'Unknown'
      WHEN DeliveryDelayDays <= 14 THEN 'Moderate Delay (8-14d)' ELSE 'Severe Delay (>14d)' END"""
 
 DELIVERY_SUMMARY_SQL = f"""
-SELECT count(*)::BIGINT AS TotalDeliveries, count_if(DeliveryDelayDays > 0)::BIGINT AS LateDeliveries,
-       (count(*) - count_if(DeliveryDelayDays > 0))::BIGINT AS OnTimeDeliveries,
-       {pct_sql('count(*) - count_if(DeliveryDelayDays > 0)', 'count(*)')} AS OnTimeRate_Pct,
-       {pct_sql('count_if(DeliveryDelayDays > 0)', 'count(*)')} AS LateRate_Pct,
+SELECT count(*)::BIGINT AS TotalDeliveries, count_if(coalesce(DeliveryDelayDays > 0, false))::BIGINT AS LateDeliveries,
+       (count(*) - count_if(coalesce(DeliveryDelayDays > 0, false)))::BIGINT AS OnTimeDeliveries,
+       {pct_sql('count(*) - count_if(coalesce(DeliveryDelayDays > 0, false))', 'count(*)')} AS OnTimeRate_Pct,
+       {pct_sql('count_if(coalesce(DeliveryDelayDays > 0, false))', 'count(*)')} AS LateRate_Pct,
        avg(DeliveryDelayDays)::DOUBLE AS AvgDelay_Days, max(DeliveryDelayDays)::INTEGER AS MaxDelay_Days
 FROM master WHERE DeliveryDelayDays IS NOT NULL
 """
@@ -108,6 +108,6 @@ FROM master WHERE DeliveryDelayDays IS NOT NULL AND VendorName IS NOT NULL GROUP
 
 OTD_VS_TARGET_SQL = f"""
 SELECT r AS OnTimeRate_Pct, 85.0::DOUBLE AS Target, r - 85.0::DOUBLE AS Gap_Pct, r >= 85.0 AS MeetsTarget
-FROM (SELECT {pct_sql('count(*) - count_if(DeliveryDelayDays > 0)', 'count(*)')} AS r
+FROM (SELECT {pct_sql('count(*) - count_if(coalesce(DeliveryDelayDays > 0, false))', 'count(*)')} AS r
       FROM master WHERE DeliveryDelayDays IS NOT NULL)
 """

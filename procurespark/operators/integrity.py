@@ -108,9 +108,9 @@ def _orphan_sql(i: int, link: tuple) -> str:
     k = strip_sql(f"c.{key}")
     return f"""
 SELECT {i}::INTEGER AS LinkOrder, '{name}' AS Link, count(*)::BIGINT AS ChildRows,
-       count_if({k} IS NULL)::BIGINT AS NullKeys,
-       count_if({k} IS NOT NULL AND {k} NOT IN (SELECT {strip_sql(pkey)} FROM clean_{parent}
-                                                   WHERE {pkey} IS NOT NULL))::BIGINT AS Orphans
+       count_if(coalesce({k} IS NULL, false))::BIGINT AS NullKeys,
+       count_if(coalesce({k} IS NOT NULL AND {k} NOT IN (SELECT {strip_sql(pkey)} FROM clean_{parent}
+                                                   WHERE {pkey} IS NOT NULL), false))::BIGINT AS Orphans
 FROM {child_rel} c"""
 
 
@@ -118,6 +118,6 @@ ORPHAN_REPORT_SQL = "\nUNION ALL".join(_orphan_sql(i + 1, link) for i, link in e
 
 LATE_ARRIVAL_REPORT_SQL = "\nUNION ALL".join(f"""
 SELECT '{table}' AS TableName, date_trunc('month', LoadedAt)::DATE AS LoadMonth, count(*)::BIGINT AS Rows,
-       count_if(date_diff('day', {date_col}, LoadedAt::DATE) > 7)::BIGINT AS LateRows,
+       count_if(coalesce(date_diff('day', {date_col}, LoadedAt::DATE) > 7, false))::BIGINT AS LateRows,
        max(date_diff('day', {date_col}, LoadedAt::DATE))::INTEGER AS MaxLagDays
 FROM clean_{table} WHERE {date_col} IS NOT NULL GROUP BY 2""" for table, date_col in DOCUMENT_DATES)

@@ -79,9 +79,9 @@ def payment_delay_trend(m: DataFrame) -> DataFrame:
 
 # Reference SQL over the master table.
 PAYMENT_SUMMARY_SQL = f"""
-SELECT count(*)::BIGINT AS TotalPayments, count_if(PaymentDelayDays > 0)::BIGINT AS LatePayments,
-       (count(*) - count_if(PaymentDelayDays > 0))::BIGINT AS OnTimePayments,
-       {pct_sql('count(*) - count_if(PaymentDelayDays > 0)', 'count(*)')} AS OnTimePaymentRate_Pct,
+SELECT count(*)::BIGINT AS TotalPayments, count_if(coalesce(PaymentDelayDays > 0, false))::BIGINT AS LatePayments,
+       (count(*) - count_if(coalesce(PaymentDelayDays > 0, false)))::BIGINT AS OnTimePayments,
+       {pct_sql('count(*) - count_if(coalesce(PaymentDelayDays > 0, false))', 'count(*)')} AS OnTimePaymentRate_Pct,
        avg(PaymentDelayDays)::DOUBLE AS AvgPaymentDelay_Days, avg(ProcurementCycleTime)::DOUBLE AS DPO_Days
 FROM master WHERE PaymentDelayDays IS NOT NULL
 """
@@ -102,6 +102,6 @@ FROM master WHERE PaymentDelayDays IS NOT NULL AND VendorName IS NOT NULL GROUP
 
 PAYMENT_DELAY_TREND_SQL = """
 SELECT date_trunc('month', PaymentDate)::DATE AS PaymentMonth, count(*)::BIGINT AS Payments,
-       avg(PaymentDelayDays)::DOUBLE AS AvgPaymentDelay, count_if(PaymentDelayDays > 0)::BIGINT AS LatePayments
+       avg(PaymentDelayDays)::DOUBLE AS AvgPaymentDelay, count_if(coalesce(PaymentDelayDays > 0, false))::BIGINT AS LatePayments
 FROM master WHERE PaymentDate IS NOT NULL AND PaymentDelayDays IS NOT NULL GROUP BY 1
 """

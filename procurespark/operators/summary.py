@@ -144,10 +144,10 @@ SELECT {r2_sql(money_sum0_sql('TotalAmount'))} AS TotalSpendUSD,
        {r2_sql(money_avg_sql('TotalAmount'))} AS AvgPOValueUSD,
        (SELECT count(*) FROM ({SCORECARD_SQL}))::BIGINT AS TotalVendors,
        (SELECT {r2_sql('avg(VendorScore)')} FROM ({SCORECARD_SQL})) AS AvgVendorScore,
-       {r2_sql(pct_sql('count(DeliveryDelayDays) - count_if(DeliveryDelayDays > 0)', 'count(DeliveryDelayDays)'))}
+       {r2_sql(pct_sql('count(DeliveryDelayDays) - count_if(coalesce(DeliveryDelayDays > 0, false))', 'count(DeliveryDelayDays)'))}
          AS OnTimeDeliveryRate_Pct,
        {r2_sql('avg(DeliveryDelayDays)')} AS AvgDeliveryDelay_Days,
-       {r2_sql(pct_sql('count(PaymentDelayDays) - count_if(PaymentDelayDays > 0)', 'count(PaymentDelayDays)'))}
+       {r2_sql(pct_sql('count(PaymentDelayDays) - count_if(coalesce(PaymentDelayDays > 0, false))', 'count(PaymentDelayDays)'))}
          AS OnTimePaymentRate_Pct,
        {r2_sql('avg(PaymentDelayDays)')} AS AvgPaymentDelay_Days,
        {r2_sql('avg(ProcurementCycleTime)')} AS AvgCycleTime_Days,
@@ -185,8 +185,8 @@ def _dashboard_sql(by: str, where: str = "") -> str:
     sel = f"{by}, " if by else ""
     return f"""
 SELECT {sel}{money_sum0_sql('TotalAmount')} AS TotalSpend,
-       {pct_sql('count_if(DeliveryDelayDays <= 0)', 'count(POID)')} AS OnTimeDeliveryPct,
-       {pct_sql('count_if(IsLatePayment = 1)', 'count(POID)')} AS LatePaymentPct,
+       {pct_sql('count_if(coalesce(DeliveryDelayDays <= 0, false))', 'count(POID)')} AS OnTimeDeliveryPct,
+       {pct_sql('count_if(coalesce(IsLatePayment = 1, false))', 'count(POID)')} AS LatePaymentPct,
        avg(ProcurementCycleTime)::DOUBLE AS AvgCycleDays,
        coalesce(sum(CASE WHEN PaymentTerms = '2/10NET30' AND DiscountTaken = 0
                          THEN TotalPayable::DECIMAL(18,2) * 0.02::DECIMAL(3,2) END)::DOUBLE, 0.0) AS DiscountsMissed

@@ -169,7 +169,7 @@ TREND_SUMMARY_SQL = f"""
 SELECT CASE WHEN avg(CASE WHEN rk <= 3 THEN MoMGrowth_Pct END) > 0 THEN '📈 INCREASING' ELSE '📉 DECREASING' END
          AS TrendDirection,
        arg_min(YearMonth, (-TotalSpend, YearMonth)) AS PeakMonth,
-       count_if(IsAnomaly)::BIGINT AS AnomalyCount, avg(TotalSpend) AS AvgMonthlySpend,
+       count_if(coalesce(IsAnomaly, false))::BIGINT AS AnomalyCount, avg(TotalSpend) AS AvgMonthlySpend,
        arg_max(MoMGrowth_Pct, YearMonth, 1)[1] AS LastMoMGrowth_Pct
 FROM (SELECT *, row_number() OVER (ORDER BY YearMonth DESC) AS rk FROM ({SPEND_TREND_SQL}))
 """

@@ -259,7 +259,7 @@ GROUP BY VendorID, VendorName, Category, Rating)))"""
 
 
 _SCORECARD_BY_ORDERS = ("coalesce(sum(IsLateDelivery), 0)", "count(IsLateDelivery)",
-                        "count_if(InspectionResult = 'Passed')")
+                        "count_if(coalesce(InspectionResult = 'Passed', false))")
 SCORECARD_SQL = _scorecard_sql(*_SCORECARD_BY_ORDERS)
 
 VENDOR_SCORECARD_SQL = f"""
@@ -270,8 +270,8 @@ FROM ({SCORECARD_SQL})
 """
 
 VENDOR_SCORECARD_BY_DELIVERIES_SQL = VENDOR_SCORECARD_SQL.replace(SCORECARD_SQL, _scorecard_sql(
-    "count_if(DeliveryDelayDays > 0)", "count(DeliveryDelayDays)",
-    "count_if(DeliveryDelayDays IS NOT NULL AND InspectionResult = 'Passed')",
+    "count_if(coalesce(DeliveryDelayDays > 0, false))", "count(DeliveryDelayDays)",
+    "count_if(coalesce(DeliveryDelayDays IS NOT NULL AND InspectionResult = 'Passed', false))",
 ))
 
 SLICED_SCORECARD_SQL = VENDOR_SCORECARD_SQL.replace(SCORECARD_SQL, _scorecard_sql(
@@ -321,8 +321,8 @@ SELECT VendorID, VendorName, Category, Country, count(POID)::BIGINT AS TotalOrde
        avg(DeliveryDelayDays)::DOUBLE AS AvgDeliveryDelay,
        coalesce(sum(IsLateDelivery), 0)::BIGINT AS LateDeliveryCount, count(IsLateDelivery)::BIGINT AS TotalDeliveries,
        {money_avg_sql('QuantityFulfillmentRate')} AS AvgFulfillmentRate,
-       count_if(InvoiceStatus = 'Disputed')::BIGINT AS DisputedInvoices,
-       count_if(InspectionResult = 'Failed')::BIGINT AS FailedInspections,
+       count_if(coalesce(InvoiceStatus = 'Disputed', false))::BIGINT AS DisputedInvoices,
+       count_if(coalesce(InspectionResult = 'Failed', false))::BIGINT AS FailedInspections,
        coalesce(sum(IsLatePayment), 0)::BIGINT AS LatePaymentCount, count(IsLatePayment)::BIGINT AS TotalPayments,
        avg(ProcurementCycleTime)::DOUBLE AS AvgCycleTime
 FROM master
