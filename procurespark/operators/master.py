@@ -1,6 +1,6 @@
 """The master table: every cleaned order joined to its vendor, receipts, invoices and payments.
 
-Join plan. The reference semantics is a chain of left outer joins: orders to
+Join plan. By definition the master is a chain of left outer joins: orders to
 vendors on VendorID, to receipts on POID, to invoices on POID, and to
 payments on the invoice's InvoiceID. We evaluate the same result in an order
 that suits a cluster:
@@ -17,7 +17,7 @@ that suits a cluster:
 Left outer joins whose conditions reference only the order side commute, and
 (orders ⟕ invoices) ⟕ payments equals orders ⟕ (invoices ⟕ payments) because
 the payment condition references only invoice columns. So the rows, with
-their multiplicities, are those of the reference chain.
+their multiplicities, are those of the defining chain.
 """
 
 from __future__ import annotations
@@ -121,7 +121,7 @@ def join_audit(
     invoices: DataFrame,
     payments: DataFrame,
 ) -> DataFrame:
-    """Row counts after each join of the master, in the reference join order.
+    """Row counts after each join of the master, in the defining join order.
 
     Counts are computed from per-key multiplicities, not by materialising the
     joins: per order id, the number of receipts r, invoices i and the number

@@ -1,6 +1,6 @@
 """Vendor performance scorecard and composite vendor risk.
 
-Scores keep the reference order of operations and every intermediate
+Scores keep a fixed order of operations and every intermediate
 two-place rounding, because tiers are assigned from the rounded values.
 Weights and thresholds are parameters with the published defaults.
 """
@@ -65,7 +65,7 @@ def vendor_scorecard(
     """Weighted vendor score and tier per (VendorID, VendorName, Category, Rating).
 
     ``denominator="orders"`` counts every order row as a delivery, as the
-    published scorecard does (an undelivered order counts as on time and as
+    standard scorecard does (an undelivered order counts as on time and as
     not passing inspection). ``denominator="deliveries"`` counts only rows
     with a delivery.
     """
