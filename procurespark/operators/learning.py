@@ -107,7 +107,7 @@ def learned_delay_classifier(
     train_x = _fill(_with_history(train, vendor, category, overall))
     model = _pipeline(seed).fit(train_x)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
     scored_rows = _fill(_with_history(
         feats.where(F.col("PODate") >= cut).join(labels, "POID", "left"), vendor, category, overall
     ))

@@ -389,7 +389,7 @@ def learned_delay_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
         delivery_labels(m.where(F.col("PODate") < F.lit("2024-07-01").cast("date")))
         .agg(F.avg("label").alias("r")).first()["r"]
     )
-    classifier_metrics(scored, (train_late or 0.0) > 0.5).coalesce(1).write.mode("overwrite").json(
+    classifier_metrics(scored, (train_late or 0.0) > 0.5).coalesce(1).write.mode("errorifexists").json(
         f"{folder}/metrics")
     return preds
 

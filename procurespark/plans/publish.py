@@ -1,21 +1,59 @@
 """Publishing datasets whole or not at all, and the readers that go with it.
 
-A dataset is a folder written by one Spark job. Spark's commit protocol
-moves task output into place at job commit and only then writes the
-``_SUCCESS`` marker, so a folder with the marker is complete and a folder
-without it is the remains of a stopped run. ``is_published`` checks the
-marker through the Spark reader, so it works on any file system Spark can
-read; a rerun overwrites an unfinished folder instead of appending to it, so
-no row is ever written twice.
+A dataset lives in a folder. Each attempt to write it goes to a new
+sub-folder ``attempt-<id>`` (never over existing files); once Spark's job
+commit has moved every task's output into place, one commit record naming
+that attempt is appended to ``_published``. Readers follow the commit record
+only, so the remains of a stopped attempt are never read, and a rerun writes
+a new attempt instead of deleting anything.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+COMMIT_SCHEMA = "attempt string"
+
+
+def new_attempt(path: str) -> str:
+    return f"{path.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+
+
+def _commit(spark: SparkSession, path: str, attempt: str) -> None:
+    spark.createDataFrame([(attempt,)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
+        f"{path.rstrip('/')}/_published")
+
+
+def published_attempt(spark: SparkSession, path: str) -> str | None:
+    """The committed attempt folder of a dataset, or None when none has been committed."""
+    try:
+        rows = spark.read.schema(COMMIT_SCHEMA).json(f"{path.rstrip('/')}/_published").collect()
+    except AnalysisException:
+        return None
+    attempts = sorted(r.attempt for r in rows if r.attempt)
+    return attempts[0] if attempts else None
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether a write of ``path`` has been committed."""
+    return published_attempt(spark, path) is not None
+
+
+def read_published(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
+    attempt = published_attempt(spark, path)
+    if attempt is None:
+        raise FileNotFoundError(f"no committed dataset at {path}")
+    r = spark.read.format(fmt)
+    if schema is not None:
+        r = r.schema(schema)
+    return r.load(attempt)
+
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -30,26 +68,20 @@ CSV_OPTIONS = {
 }
 
 
-def is_published(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a dataset whose writing job committed."""
-    try:
-        spark.read.format("text").load(f"{path.rstrip('/')}/_SUCCESS").limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
-def publish_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a dataset as Parquet, replacing any unfinished earlier attempt."""
-    w = df.write.mode("overwrite")
+def publish_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write a dataset as Parquet in a new attempt folder and commit it; returns the attempt folder."""
+    attempt = new_attempt(path)
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    w.parquet(attempt)
+    _commit(df.sparkSession, path, attempt)
+    return attempt
 
 
 def publish_csv(df: DataFrame, path: str) -> None:
-    """Write a dataset as headed CSV: null as an empty field, dates as yyyy-MM-dd, RFC 4180 quoting."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write a dataset as headed CSV into a new folder: null as an empty field, dates as yyyy-MM-dd, RFC 4180 quoting."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -60,9 +92,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
-def publish_json_object(df: DataFrame, path: str) -> None:
-    """Write a one-row frame as a single JSON object, keeping null fields."""
-    df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+def publish_json_object(df: DataFrame, path: str) -> str:
+    """Write a one-row frame as a single JSON object, keeping null fields, and commit it."""
+    attempt = new_attempt(path)
+    df.coalesce(1).write.mode("errorifexists").option("ignoreNullFields", "false").json(attempt)
+    _commit(df.sparkSession, path, attempt)
+    return attempt
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ analytics stage. Each dataset is written whole or not at all (see
 earlier ones, which cuts the lineage: the KPI stage never re-runs the joins,
 and a lost executor only costs the tasks of the current stage. On a restart
 with the same output folder, datasets already published are kept and the
-rest are written again with overwrite, so no dataset ever holds rows twice.
+rest are written again as new attempts, so no dataset ever holds rows twice.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from procurespark.operators import cleaning, delay_model, delivery, payment, cycle, spend, summary, trends, vendors
 from procurespark.operators.master import build_master
-from procurespark.plans.publish import is_published, publish_json_object, publish_parquet
+from procurespark.plans.publish import is_published, publish_json_object, publish_parquet, read_published
 from procurespark.schemas import TABLES
 from procurespark.sources.raw import read_raw
 
@@ -63,7 +63,7 @@ class Refresh:
         return f"{self.out}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return read_published(self.spark, self.path(name))
 
     def ensure(self, stage: str, name: str, make: Callable[[], DataFrame]) -> None:
         """Publish ``name`` unless an earlier attempt already published it."""

@@ -9,9 +9,10 @@ independent of how the stream is cut into micro-batches:
 * Replayed rows are dropped with ``dropDuplicatesWithinWatermark`` keyed on
   the row (or the business key), with a watermark on ``LoadedAt``; the state
   is bounded by the watermark instead of growing with the whole history.
-* ``foreachBatch`` writes the batch's result into its own folder
-  ``batch=<id>`` with overwrite, so a re-run batch replaces its own output and
-  never adds rows twice. Aggregating jobs write per-batch partial sums whose
+* ``foreachBatch`` writes the batch's result into a new folder and then
+  appends a commit record (batch id, folder). Readers take one committed
+  folder per batch id, so a batch that is run again after a stop never adds
+  rows twice, and nothing is ever deleted. Aggregating jobs write per-batch partial sums whose
   final values are a plain ``groupBy`` over all batches; partial sums of
   integers and cents are exact, so the result does not depend on batch
   boundaries.
@@ -19,6 +20,9 @@ independent of how the stream is cut into micro-batches:
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +48,15 @@ def _run(query_builder, checkpoint: str, available_now: bool = True, timeout_s:
     return handle
 
 
+COMMITS_SCHEMA = "batch_id long, folder string"
+
+
 def _batch_writer(sink: str, fn):
     def write(batch: DataFrame, batch_id: int) -> None:
-        fn(batch.drop(EVENT_TIME)).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id:09d}")
+        folder = f"{sink.rstrip('/')}/data/b{batch_id:09d}-{uuid.uuid4().hex}"
+        fn(batch.drop(EVENT_TIME)).write.mode("errorifexists").parquet(folder)
+        batch.sparkSession.createDataFrame([(batch_id, folder)], COMMITS_SCHEMA).coalesce(1).write.mode(
+            "append").json(f"{sink.rstrip('/')}/_commits")
     return write
 
 
@@ -64,7 +74,18 @@ def _dedup(rows: DataFrame, delay: str, subset: list[str] | None = None) -> Data
 
 
 def _read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(sink)
+    """Union of one committed folder per batch id (the commit list is one small row per micro-batch)."""
+    try:
+        commits = spark.read.schema(COMMITS_SCHEMA).json(f"{sink.rstrip('/')}/_commits").collect()
+    except AnalysisException:
+        commits = []
+    chosen: dict[int, str] = {}
+    for c in commits:
+        if c.batch_id not in chosen or c.folder < chosen[c.batch_id]:
+            chosen[c.batch_id] = c.folder
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*sorted(chosen.values()))
 
 
 # Daily order spend with a fixed lateness limit.

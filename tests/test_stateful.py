@@ -14,6 +14,7 @@ from procurespark.operators.cleaning import clean_table
 from procurespark.plans import jobs
 from procurespark.plans.exports import export_master_csv, export_vendor_portal
 from procurespark.plans.incremental import BATCH_TABLES, IncrementalMaster
+from procurespark.plans.publish import read_published
 from procurespark.plans.refresh import refresh_all_outputs
 from procurespark.schemas import PURCHASE_ORDERS
 from procurespark.session import run_folder
@@ -117,6 +118,6 @@ def test_refresh_publishes_every_dataset_and_resumes(spark):
     again = {r.Dataset: r.Rows for r in refresh_all_outputs(spark, src, out).collect()}
     assert first == again and len(first) == 20
     assert first["build_master"] == jobs.build_master(spark, src).count()
-    assert rows(spark.read.parquet(f"{out}/vendor_scorecard")) == rows(jobs.vendor_scorecard(spark, src))
-    summary = spark.read.json(f"{out}/kpi_summary_json")
+    assert rows(read_published(spark, f"{out}/vendor_scorecard")) == rows(jobs.vendor_scorecard(spark, src))
+    summary = read_published(spark, f"{out}/kpi_summary_json", fmt="json")
     assert len(summary.columns) == 13 and summary.count() == 1
