@@ -13,7 +13,7 @@ only texts that meet on a prefix n-gram are compared:
 4. on each n-gram that still joins different groups, all pairs across groups are compared.
 
 A pair is compared in full, once, only if sizes (length filter), places of
-the shared n-gram (positional filter) and a signature of the whole sets (suffix filter: a
+the shared n-gram (positional filter) and bit signatures of the whole sets (suffix filter: a
 lower bound of their symmetric difference) allow a link. Links inside a group
 cannot change the groups, so step 4 finds every group that comparing all pairs
 would find, without listing the pairs of large groups.
@@ -53,14 +53,22 @@ def shingles(text: str | None, n: int) -> np.ndarray:
     return np.unique(mixed)
 
 
-def signature(hashes: np.ndarray) -> np.ndarray:
-    """One bit for each part of the hash range: whether an odd number of the hashes falls into it.
+def parities(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """One bit for each of ``bits`` parts of the hash range: whether an odd number of the hashes falls into it.
 
-    Two sets differ in at least as many elements as their signatures differ in bits.
+    Two sets differ in at least as many elements as these bits differ. ``bits`` is a
+    power of two; the exclusive or of both halves is the array for half as many.
     """
-    part = (hashes >> np.uint64(40)) % np.uint64(64 * SIGNATURE_WORDS)
-    odd = np.bincount(part.astype(np.int64), minlength=64 * SIGNATURE_WORDS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+    part = ((hashes >> np.uint64(20)) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(part, minlength=bits) & 1).astype(np.uint8))
+
+
+def least_difference(one: np.ndarray, other: np.ndarray) -> int:
+    """A lower bound of the number of elements in one set only, from the parities of both."""
+    while len(one) != len(other):
+        one, other = (one, other) if len(one) > len(other) else (other, one)
+        one = one[:len(one) // 2] ^ one[len(one) // 2:]
+    return int(np.bitwise_count(one ^ other).sum())
 
 
 def prefix_length(size: int, percent: int) -> int:
@@ -89,20 +97,22 @@ def _described(docs: DataFrame, text_col: str, n: int, percent: int, rest: list[
     shared = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, text_col, n))
 
     def run(texts: list, *others: list) -> dict:
-        counts, out = shared.value, {"size": [], "set": [], "signature": [], "prefix": []}
+        counts, out = shared.value, {"size": [], "set": [], "signature": [], "parities": [], "prefix": []}
         for text in texts:
             own = shingles(text, n)
             rarity = counts[(own % np.uint64(COUNT_BUCKETS)).astype(np.int64)]
             first = np.lexsort((own, rarity))[:prefix_length(len(own), percent)] if len(own) else []
             out["size"].append(len(own))
             out["set"].append(xxhash.xxh3_128_digest(own.tobytes()))
-            out["signature"].append(signature(own))
+            out["signature"].append(parities(own, 64 * SIGNATURE_WORDS).view(np.int64))
+            # As many bits as elements, so that the bound is as sharp for long texts.
+            out["parities"].append(parities(own, max(64, 1 << max(len(own) - 1, 0).bit_length())).tobytes())
             out["prefix"].append(own[first].view(np.int64) if len(own) else [])
         return out | dict(zip(rest, others))
 
     types = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in rest)
     return map_columns(docs.select(text_col, *rest), run,
-                       f"size long, set binary, signature array<long>, prefix array<long>, {types}")
+                       f"size long, set binary, signature array<long>, parities binary, prefix array<long>, {types}")
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -115,6 +125,19 @@ def _may_link(a: str, b: str, percent: int) -> Column:
         AND {100 + percent} * ({apart}) <= {100 - percent} * {sizes}""")
 
 
+def _close_enough(pairs: DataFrame, percent: int, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) that the suffix filter leaves when it has as many bits as the sets have elements."""
+    side = lambda key, size, bits: sets.select(F.col("set").alias(key), F.col("size").alias(size), F.col("parities").alias(bits))
+
+    def check(a: list, b: list, m: list, n: list, x: list, y: list) -> dict:
+        kept = [(k, l) for k, l, size, other, one, two in zip(a, b, m, n, x, y) if (100 + percent) * least_difference(
+            np.frombuffer(one, dtype=np.uint8), np.frombuffer(two, dtype=np.uint8)) <= (100 - percent) * (size + other)]
+        return {"a": [k for k, _ in kept], "b": [l for _, l in kept]}
+
+    return map_columns(pairs.join(side("a", "m", "x"), "a").join(side("b", "n", "y"), "b").select("a", "b", "m", "n", "x", "y"),
+                       check, "a binary, b binary")
+
+
 def _verified(pairs: DataFrame, rows: DataFrame, n: int, percent: int, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of set keys that are linked.
 
@@ -159,7 +182,7 @@ def _judged(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int) -
 
     def links(pairs: DataFrame) -> DataFrame:
         ordered = pairs.select(F.least("p.set", "q.set").alias("a"), F.greatest("p.set", "q.set").alias("b")).distinct()
-        return stored(_verified(stored(ordered, "candidate-pairs"), rows, n, percent, sets), "links")
+        return stored(_verified(stored(_close_enough(ordered, percent, sets), "candidate-pairs"), rows, n, percent, sets), "links")
 
     centres = hits.groupBy("token").agg(F.min(F.struct("set", "pos", "size", "signature")).alias("c")).select("token", "c.*")
     first = components(links(hits.alias("p").join(
