@@ -176,9 +176,11 @@ def _judged(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int) -
     filled = described.where("size > 0")
     sets = stored(filled.dropDuplicates(["set"]), "shingle-sets")
 
-    entries = sets.select("set", F.posexplode("prefix").alias("pos", "token"))
-    shared = entries.groupBy("token").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("token")
-    hits = stored(entries.join(shared, "token").join(sets.select("set", "size", "signature"), "set"), "shared-prefixes")
+    entries = sets.select("set", F.col("size").cast("int").alias("size"), F.posexplode("prefix").alias("pos", "token"))
+    # Most n-grams that meet by chance are in two sets only, and their sizes often rule out a link already.
+    shared = entries.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min("size").alias("low"), F.max("size").alias("high")).where(
+        f"n > 1 AND (n > 2 OR 100L * low >= {percent} * high)").select("token")
+    hits = stored(entries.drop("size").join(shared, "token").join(sets.select("set", "size", "signature"), "set"), "shared-prefixes")
 
     def links(pairs: DataFrame) -> DataFrame:
         ordered = pairs.select(F.least("p.set", "q.set").alias("a"), F.greatest("p.set", "q.set").alias("b")).distinct()
