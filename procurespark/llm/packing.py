@@ -12,8 +12,10 @@ places by their number among the pieces of their length.
 
 from __future__ import annotations
 
+import os
 import zlib
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,32 +25,45 @@ from tokenizers import Tokenizer
 from procurespark.llm.frames import map_columns, stored
 from procurespark.llm.sharding import numbered
 
-WORDS_KEPT = 400_000
+WORDS_KEPT = 600_000
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer whose tokens never span white space, remembering the ids of short words."""
+    """Encodes texts with a lower-casing tokenizer whose tokens never span white space, remembering the ids of words."""
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(word) <= 40:
-            self.known[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
+        self.known: dict[str, bytes] = {"": b""}
+
+    @staticmethod
+    def _parts(word: str) -> tuple[str, str]:
+        """The word without a capital at its start and a sign at its end, and that sign; both encode apart."""
+        sign = ""
+        if word[-1] in ",." and word[-2:-1].isalpha():
+            word, sign = word[:-1], word[-1]
+        return (word if word[1:2].isupper() else word[0].lower() + word[1:]), sign
+
+    def _learn(self, words: set[str]) -> None:
+        parts = {word: self._parts(word) for word in words}
+        new = [part for part in {p for pair in parts.values() for p in pair} if part not in self.known]
+        for part, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[part] = np.array(coded.ids, dtype="<u4").tobytes()
+        for word, (part, sign) in parts.items():
+            self.known[word] = self.known[part] + self.known[sign]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
         if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        known, encode = self.known, self._encode
-        return b"".join([known.get(w) or encode(w) for w in text.replace("\n", " ").split(" ") if w])
+            self.known = {"": b""}
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        self._learn({word for word in set(chain.from_iterable(split)) if word not in self.known})
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=2)
 def encoder(tokenizer_file: str) -> WordEncoder:
+    # The tasks already share the processor cores.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(tokenizer_file)
 
 
@@ -65,8 +80,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
     def run(ids: list, texts: list) -> dict:
         own, end = encoder(tokenizer_file), end_id.to_bytes(4, "little")
         out = {c: [] for c in (id_col, "piece", "start", "length", "ids_crc32")}
-        for doc, text in zip(ids, texts):
-            coded = own.encode(text or "") + end
+        for doc, coded in zip(ids, own.encode([text or "" for text in texts])):
+            coded += end
             for piece, at in enumerate(range(0, len(coded), 4 * max_tokens)):
                 part = coded[at:at + 4 * max_tokens]
                 for c, value in zip(out, (doc, piece, at // 4, len(part) // 4, zlib.crc32(part))):
