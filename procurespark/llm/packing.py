@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from procurespark.llm.frames import map_columns, stored
 from procurespark.llm.sharding import numbered
 
-WORDS_KEPT = 600_000
+WORDS_KEPT = 1_200_000
 
 
 class WordEncoder:
@@ -35,28 +35,31 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {"": b""}
 
-    @staticmethod
-    def _parts(word: str) -> tuple[str, str]:
-        """The word without a capital at its start and a sign at its end, and that sign; both encode apart."""
-        sign = ""
-        if word[-1] in ",." and word[-2:-1].isalpha():
-            word, sign = word[:-1], word[-1]
-        return (word if word[1:2].isupper() else word[0].lower() + word[1:]), sign
-
-    def _learn(self, words: set[str]) -> None:
-        parts = {word: self._parts(word) for word in words}
-        new = [part for part in {p for pair in parts.values() for p in pair} if part not in self.known]
-        for part, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = np.array(coded.ids, dtype="<u4").tobytes()
-        for word, (part, sign) in parts.items():
-            self.known[word] = self.known[part] + self.known[sign]
+    def _learn(self, words: list[str]) -> None:
+        known, pairs, new = self.known, [], {}
+        for word in words:
+            # A comma or full stop after a letter encodes apart from the word.
+            part, sign = (word[:-1], word[-1]) if word[-1] in ",." and word[-2:-1].isalpha() else (word, "")
+            pairs.append((word, part, sign))
+            for p in (part, sign):
+                if p not in known:
+                    new[p] = None
+        coded = [c.ids for c in self.tokenizer.encode_batch_fast(list(new), add_special_tokens=False)]
+        ids, at = np.fromiter(chain.from_iterable(coded), dtype="<u4").tobytes(), 0
+        for part, own in zip(new, coded):
+            known[part] = ids[at:at + 4 * len(own)]
+            at += 4 * len(own)
+        for word, part, sign in pairs:
+            if sign:
+                known[word] = known[part] + known[sign]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         if len(self.known) > WORDS_KEPT:
             self.known = {"": b""}
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        self._learn({word for word in set(chain.from_iterable(split)) if word not in self.known})
+        # Lower case first makes fewer words. Left as they are: special tokens, and sigma, whose lower case depends on its place.
+        split = [(text if "<|" in text or "\u03a3" in text else text.lower()).replace("\n", " ").split(" ") for text in texts]
+        self._learn([word for word in set(chain.from_iterable(split)) if word not in self.known])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
