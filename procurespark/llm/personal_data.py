@@ -11,6 +11,8 @@ to what kind of word they are, words above a higher one are removed.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -122,12 +124,13 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def words_of(texts: list) -> dict:
         if not wanted.value.any():
-            return {"word": []}
-        found = [w for text in texts for w in {m.lower() for m in WORD.findall(text or "")}]
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in found), dtype=np.uint64, count=len(found))
-        return {"word": [found[i] for i in np.flatnonzero(bit_filter.holds(wanted.value, hashes))]}
+            return {"word": [], "n": []}
+        count = Counter(chain.from_iterable({m.lower() for m in WORD.findall(text or "")} for text in texts))
+        hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in count), dtype=np.uint64, count=len(count))
+        found = [w for w, held in zip(count, bit_filter.holds(wanted.value, hashes).tolist()) if held]
+        return {"word": found, "n": [count[w] for w in found]}
 
-    of_word = map_columns(rows.select("text"), words_of, "word string").groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
+    of_word = map_columns(rows.select("text"), words_of, "word string, n long", rows=10_000).groupBy("word").agg(F.sum("n").alias("n_word"))
     n_docs = base.agg(F.count(F.lit(1)).alias("n_docs"))
     disclosure = F.expr("ln(n_both * n_docs / (n_entity * greatest(n_word, n_both))) / ln(greatest(n_docs / n_entity, 1.000001D))")
     risky = together.join(of_word, "word").crossJoin(F.broadcast(n_docs)).withColumn("disclosure", F.least(disclosure, F.lit(1.0))).where(
