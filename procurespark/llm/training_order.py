@@ -38,14 +38,14 @@ def encoding(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-pairs", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[tuple[object, np.ndarray]]:
-    """(id, ids with the end mark) of each row; the end mark is the first number that no token uses."""
+def _encoded(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[tuple[object, list[int]]]:
+    """(id, token ids with the end mark) of each row; the end mark is the first number that no token uses."""
     own = encoding(ranks_file)
     for batch in batches:
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             ids = own.encode_ordinary(text.as_py() or "")
             ids.append(own.max_token_value + 1)
-            yield doc, np.array(ids, dtype="<u2")
+            yield doc, ids
 
 
 def write_in_training_order(docs: DataFrame, ranks_file: str, folder: str, length: int = 2048, per_shard: int = 4096,
@@ -90,7 +90,7 @@ def write_in_training_order(docs: DataFrame, ranks_file: str, folder: str, lengt
                                               names=["number", "ids"])
 
         for _, ids in _encoded(batches, ranks_file):
-            held.append(ids)
+            held.append(np.array(ids, dtype="<u2"))
             size += len(ids)
             if size >= 256 * length:
                 tokens = np.concatenate(held)
