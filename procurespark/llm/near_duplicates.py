@@ -25,7 +25,10 @@ or one without words has an empty set and is linked with nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,14 +82,15 @@ def prefix_length(size: int, percent: int) -> int:
 def shingle_counts(docs: DataFrame, text_col: str, n: int) -> np.ndarray:
     """In how many texts the n-grams of each bucket occur, over the whole table. The array has a fixed size."""
 
-    def run(texts: list) -> dict:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNT_BUCKETS, dtype=np.int64)
-        for text in texts:
-            total += np.bincount((shingles(text, n) % np.uint64(COUNT_BUCKETS)).astype(np.int64), minlength=COUNT_BUCKETS)
+        for batch in batches:
+            for text in batch.column(0):
+                np.add.at(total, (shingles(text.as_py(), n) % np.uint64(COUNT_BUCKETS)).astype(np.int64), 1)
         found = np.flatnonzero(total)
-        return {"bucket": found.astype(np.int32), "n": total[found]}
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(total[found], pa.int64())], names=["bucket", "n"])
 
-    rows = map_columns(docs.select(text_col), run, "bucket int, n long", rows=10_000).groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    rows = docs.select(text_col).mapInArrow(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(COUNT_BUCKETS, dtype=np.int64)
     counts[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
     return counts

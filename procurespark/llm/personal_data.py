@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -125,10 +124,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def words_of(texts: list) -> dict:
         if not wanted.value.any():
             return {"word": [], "n": []}
-        count = Counter(chain.from_iterable({m.lower() for m in WORD.findall(text or "")} for text in texts))
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in count), dtype=np.uint64, count=len(count))
-        found = [w for w, held in zip(count, bit_filter.holds(wanted.value, hashes).tolist()) if held]
-        return {"word": found, "n": [count[w] for w in found]}
+        count: Counter[str] = Counter()
+        for text in texts:
+            words = list({m.lower() for m in WORD.findall(text or "")})
+            hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), dtype=np.uint64, count=len(words))
+            count.update(words[i] for i in np.flatnonzero(bit_filter.holds(wanted.value, hashes)))
+        return {"word": list(count), "n": list(count.values())}
 
     of_word = map_columns(rows.select("text"), words_of, "word string, n long", rows=10_000).groupBy("word").agg(F.sum("n").alias("n_word"))
     n_docs = base.agg(F.count(F.lit(1)).alias("n_docs"))
