@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,19 +105,22 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sam
 def _prediction(docs: DataFrame, model: LanguageModel, text_col: str) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double, rejected boolean")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        m, out = shared.value, []
-        for text in texts:
+    @F.arrow_udf("lang_pred string, score double, rejected boolean")
+    def predict(texts: pa.Array) -> pa.Array:
+        m, languages, scores, rejected = shared.value, [], [], []
+        for value in texts:
+            text = value.as_py()
             counts = trigram_counts(text) if text and m.languages else None
-            if counts is None:
-                out.append((UNKNOWN, 0.0, True))
-                continue
-            cosines = m.centroids @ unit_vector(counts, m.idf)
-            best = int(np.argmax(cosines))
-            score = min(1.0, max(0.0, float(cosines[best])))
-            out.append((m.languages[best], score, score < m.least_cosine))
-        return pd.DataFrame(out, columns=["lang_pred", "score", "rejected"])
+            language, score = UNKNOWN, 0.0
+            if counts is not None:
+                cosines = m.centroids @ unit_vector(counts, m.idf)
+                best = int(np.argmax(cosines))
+                language, score = m.languages[best], min(1.0, max(0.0, float(cosines[best])))
+            languages.append(language)
+            scores.append(score)
+            rejected.append(counts is None or score < m.least_cosine)
+        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())],
+                                          names=["lang_pred", "score", "rejected"])
 
     return predict(F.col(text_col))
 

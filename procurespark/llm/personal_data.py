@@ -14,7 +14,7 @@ import re
 from collections import Counter
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -166,19 +166,19 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", re
     marked = bit_filter.with_possible(docs.withColumn(text_hash, F.xxhash64(text_col)), F.col(text_hash),
                                       bit_filter.filter_of(found, other_hash), flag)
 
-    @F.pandas_udf("string")
-    def replaced(texts: pd.Series, all_spans: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def replaced(texts: pa.Array, all_spans: pa.Array) -> pa.Array:
         out = []
-        for text, own in zip(texts, all_spans):
-            parts, last = [], 0
-            for s in sorted(own if own is not None else [], key=lambda s: (s["start"], -s["end"])):
+        for value, own in zip(texts, all_spans):
+            text, parts, last = value.as_py(), [], 0
+            for s in sorted(own.as_py() or [], key=lambda s: (s["start"], -s["end"])):
                 if s["end"] <= last:
                     continue
                 label = f"[{s['kind'].upper()}]" if s["kind"] != "term" else "[REMOVED]" if s["disclosure"] >= remove_from else shape(text[s["start"]:s["end"]])
                 parts += [text[last:max(last, s["start"])], label]
                 last = s["end"]
             out.append(None if text is None else "".join(parts) + text[last:])
-        return pd.Series(out, dtype=object)
+        return pa.array(out, pa.string())
 
     same = F.col(id_col).eqNullSafe(F.col(key)) & (F.col(text_hash) == F.col(other_hash))
     changed = marked.where(F.col(flag)).join(found, same, "left").withColumn(text_col, replaced(F.col(text_col), F.col(spans)))

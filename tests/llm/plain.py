@@ -77,3 +77,15 @@ def pieces(text: str | None, tokenizer, end_id: int, most: int) -> list[tuple[in
     ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [end_id]
     cuts = [ids[i:i + most] for i in range(0, len(ids), most)]
     return [(k, k * most, len(c), zlib.crc32(b"".join(i.to_bytes(4, "little") for i in c))) for k, c in enumerate(cuts)]
+
+
+def first_fit_decreasing(lengths: list[int], capacity: int) -> int:
+    """Sequences that the plain first-fit rule needs when the longest pieces go first."""
+    room: list[int] = []
+    for n in sorted(lengths, reverse=True):
+        k = next((k for k, free in enumerate(room) if free >= n), None)
+        if k is None:
+            room.append(capacity - n)
+        else:
+            room[k] -= n
+    return len(room)
