@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurespark.functions.joins import attach_scalars, left_join_spread
+from procurespark.plans.publish import published
 
 CATEGORICAL = ["Category", "Department", "PlantCode", "PaymentTerms", "Country", "PurchasingGroup"]
 NUMERIC = ["LeadTimeDays", "Quantity", "UnitPrice", "TotalAmount", "Rating", "POMonth", "CreditLimit",
@@ -78,13 +79,14 @@ def _with_history(rows: DataFrame, vendor: DataFrame, category: DataFrame, overa
     }).drop("_late", "_clate", "_cn", "_prior")
 
 
-def _pipeline(seed: int) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+def _pipeline(seed: int, categories: int) -> Pipeline:
+    """``categories``: the largest number of distinct values in a text column; trees need a bin for each and one for new ones."""
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_ix" for c in CATEGORICAL], outputCol="features",
                                 handleInvalid="keep")
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxDepth=4, maxIter=30, maxBins=64,
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxDepth=4, maxIter=30, maxBins=max(64, categories + 2),
                         stepSize=0.1, seed=seed)
-    return Pipeline(stages=[*indexers, assembler, gbt])
+    return Pipeline(stages=[indexer, assembler, gbt])
 
 
 def _fill(df: DataFrame) -> DataFrame:
@@ -92,25 +94,25 @@ def _fill(df: DataFrame) -> DataFrame:
 
 
 def learned_delay_classifier(
-    m: DataFrame, cutoff: str = "2024-07-01", model_path: str | None = None, seed: int = 7
+    m: DataFrame, folder: str, cutoff: str = "2024-07-01", seed: int = 7
 ) -> tuple[DataFrame, PipelineModel, DataFrame]:
     """Train on delivered orders placed before ``cutoff``; score every order placed from it.
 
-    Returns (predictions per POID, fitted model, scored feature rows with
-    labels where known). The model is saved to ``model_path`` when given.
+    Rows are split by date before they are grouped by order, so an order id with
+    rows on both sides is in both. The feature tables and the model are
+    written to ``folder`` (new). Returns (predictions per POID, fitted model,
+    scored feature rows with labels where known).
     """
     cut = F.lit(cutoff).cast("date")
-    feats = order_features(m)
-    labels = delivery_labels(m)
-    train = feats.where(F.col("PODate") < cut).join(labels, "POID", "inner")
-    vendor, category, overall = history_features(train)
-    train_x = _fill(_with_history(train, vendor, category, overall))
-    model = _pipeline(seed).fit(train_x)
-    if model_path:
-        model.save(model_path)
-    scored_rows = _fill(_with_history(
-        feats.where(F.col("PODate") >= cut).join(labels, "POID", "left"), vendor, category, overall
-    ))
+    before, after = m.where(F.col("PODate") < cut), m.where(F.col("PODate") >= cut)
+    train = published(order_features(before).join(delivery_labels(before), "POID"), f"{folder}/training-orders")
+    history = history_features(train)
+    train_x = published(_fill(_with_history(train, *history)), f"{folder}/training-features")
+    scored_rows = published(_fill(_with_history(order_features(after).join(delivery_labels(after), "POID", "left"), *history)),
+                            f"{folder}/scored-features")
+    categories = max(train_x.agg(*[F.count_distinct(c) for c in CATEGORICAL]).first())
+    model = _pipeline(seed, categories).fit(train_x)
+    model.save(f"{folder}/model")
     scored = model.transform(scored_rows).withColumn(
         "LateProbability", vector_to_array("probability")[1]
     )

@@ -2,12 +2,14 @@
 
 These are the entry points a scheduler or notebook calls. They read the raw
 Parquet extract, clean it, build the master table and apply one operator.
-Nothing is collected; the caller decides whether to show, count or write.
+Jobs named after a dataset also publish it, in a new folder under the session's
+shared folder, and return it read back from there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from procurespark.operators import (
     billing,
@@ -18,6 +20,7 @@ from procurespark.operators import (
     delivery,
     integrity,
     master as master_ops,
+    payables,
     payment,
     reports,
     spend,
@@ -25,7 +28,10 @@ from procurespark.operators import (
     trends,
     vendors,
 )
+from procurespark.operators.disputes import classify_disputes, dispute_root_cause_summary as summarise_disputes
+from procurespark.plans.publish import publish_json_object, publish_parquet, published, read_published
 from procurespark.schemas import TABLES
+from procurespark.session import run_folder
 from procurespark.sources.raw import read_all_raw, read_raw
 
 # Slicer used by the sliced scorecard job.
@@ -48,30 +54,42 @@ def master_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stored_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The master table, published once, for jobs that use it more than once."""
+    return published(master_table(spark, tables_dir), run_folder(spark, "master"))
+
+
 def _clean(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return cleaning.clean_table(read_raw(spark, tables_dir, name), TABLES[name])
 
 
+def _publish_clean(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Publish a cleaned table with its quality counts: rows read, repeats removed and null dates."""
+    folder = run_folder(spark, f"clean-{name.replace('_', '-')}")
+    publish_parquet(cleaning.quality_report(read_raw(spark, tables_dir, name), TABLES[name]), f"{folder}/quality")
+    return published(_clean(spark, tables_dir, name), f"{folder}/table")
+
+
 # Cleaning and the master table.
 
 def clean_vendor_master(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean(spark, tables_dir, "vendor_master")
+    return _publish_clean(spark, tables_dir, "vendor_master")
 
 
 def clean_purchase_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean(spark, tables_dir, "purchase_orders")
+    return _publish_clean(spark, tables_dir, "purchase_orders")
 
 
 def clean_goods_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean(spark, tables_dir, "goods_receipts")
+    return _publish_clean(spark, tables_dir, "goods_receipts")
 
 
 def clean_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean(spark, tables_dir, "invoices")
+    return _publish_clean(spark, tables_dir, "invoices")
 
 
 def clean_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean(spark, tables_dir, "payments")
+    return _publish_clean(spark, tables_dir, "payments")
 
 
 def raw_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +97,10 @@ def raw_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_master(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return master_table(spark, tables_dir)
+    """Publish the master table with the row counts after each join."""
+    folder = run_folder(spark, "build-master")
+    publish_parquet(join_audit(spark, tables_dir), f"{folder}/join_audit")
+    return published(master_table(spark, tables_dir), f"{folder}/table")
 
 
 def join_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,16 +201,29 @@ def approx_cycle_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 # Headline KPIs and dashboard.
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = master_table(spark, tables_dir)
+    """Publish the KPI tables and the headline row, as a table and as one JSON object."""
+    from procurespark.plans.refresh import KPI_DATASETS
+
+    folder, m = run_folder(spark, "kpi"), stored_master(spark, tables_dir)
+    scorecard = published(vendors.vendor_scorecard(m), f"{folder}/vendor_scorecard")
+    for name, make in KPI_DATASETS.items():
+        publish_parquet(make(m, scorecard), f"{folder}/{name}")
+    row = read_published(spark, f"{folder}/kpi_summary")
+    publish_json_object(row, f"{folder}/kpi_summary_json")
+    return row
+
+
+def _kpi_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = stored_master(spark, tables_dir)
     return summary.kpi_summary(m, vendors.vendor_scorecard(m))
 
 
 def kpi_summary_card(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summary.kpi_summary_card(kpi_summary(spark, tables_dir))
+    return summary.kpi_summary_card(_kpi_row(spark, tables_dir))
 
 
 def report_kpi_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summary.report_kpi_cards(kpi_summary(spark, tables_dir))
+    return summary.report_kpi_cards(_kpi_row(spark, tables_dir))
 
 
 def dashboard_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,7 +237,7 @@ def dashboard_measures_by_category_month(spark: SparkSession, tables_dir: str) -
 # Vendors.
 
 def vendor_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vendors.vendor_scorecard(master_table(spark, tables_dir))
+    return published(vendors.vendor_scorecard(master_table(spark, tables_dir)), run_folder(spark, "vendor-scorecard"))
 
 
 def vendor_scorecard_by_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,12 +257,12 @@ def sliced_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orders_with_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = master_table(spark, tables_dir)
+    m = stored_master(spark, tables_dir)
     return vendors.orders_with_scorecard(m, vendors.vendor_scorecard(m))
 
 
 def vendor_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vendors.vendor_risk_scores(master_table(spark, tables_dir))
+    return published(vendors.vendor_risk_scores(master_table(spark, tables_dir)), run_folder(spark, "vendor-risk"))
 
 
 def risk_tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,7 +288,7 @@ def category_spend_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spend_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.spend_trend(master_table(spark, tables_dir))
+    return published(trends.spend_trend(master_table(spark, tables_dir)), run_folder(spark, "spend-trend"))
 
 
 def spend_trend_filled_months(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,7 +314,7 @@ def plant_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delay_risk_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return delay_model.delay_risk_predictions(master_table(spark, tables_dir))
+    return published(delay_model.delay_risk_predictions(stored_master(spark, tables_dir)), run_folder(spark, "delay-risk"))
 
 
 def delay_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,7 +330,7 @@ def top_risky_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delay_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return delay_model.delay_model_backtest(master_table(spark, tables_dir))
+    return delay_model.delay_model_backtest(stored_master(spark, tables_dir))
 
 
 # Reports.
@@ -324,25 +358,32 @@ def report_risk_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Billing and settlement.
 
 def price_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return billing.price_orders(clean_purchase_orders(spark, tables_dir))
+    return billing.price_orders(_clean(spark, tables_dir, "purchase_orders"))
 
 
 def bill_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return billing.bill_receipts(clean_goods_receipts(spark, tables_dir), clean_purchase_orders(spark, tables_dir))
+    return billing.bill_receipts(_clean(spark, tables_dir, "goods_receipts"), _clean(spark, tables_dir, "purchase_orders"))
 
 
 def settle_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return billing.settle_invoices(clean_invoices(spark, tables_dir), clean_payments(spark, tables_dir))
+    return billing.settle_invoices(_clean(spark, tables_dir, "invoices"), _clean(spark, tables_dir, "payments"))
 
 
 # Change feed and data integrity.
 
 def apply_po_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.apply_po_changes(clean_purchase_orders(spark, tables_dir), read_raw(spark, tables_dir, "po_changes"))
+    """Publish the orders after the change feed, and changes of unknown orders apart for review."""
+    folder, feed = run_folder(spark, "po-changes"), read_raw(spark, tables_dir, "po_changes")
+    orders = published(_clean(spark, tables_dir, "purchase_orders"), f"{folder}/orders")
+    publish_parquet(changes.unknown_order_changes(orders, feed), f"{folder}/quarantine")
+    return published(changes.apply_po_changes(orders, feed), f"{folder}/updated")
 
 
 def orphan_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return integrity.orphan_report(cleaned_tables(spark, tables_dir), read_raw(spark, tables_dir, "po_changes"))
+    """Count broken links, and publish the orphan rows with their link for review."""
+    cleaned, feed = cleaned_tables(spark, tables_dir), read_raw(spark, tables_dir, "po_changes")
+    publish_parquet(integrity.orphan_rows(cleaned, feed), run_folder(spark, "orphans"))
+    return integrity.orphan_report(cleaned, feed)
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -353,22 +394,19 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_master_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     from procurespark.plans.exports import export_master_csv as export
-    from procurespark.session import run_folder
 
     return export(spark, master_table(spark, tables_dir), run_folder(spark, "master-csv"))
 
 
 def vendor_portal_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     from procurespark.plans.exports import export_vendor_portal
-    from procurespark.session import run_folder
 
-    m = master_table(spark, tables_dir)
+    m = stored_master(spark, tables_dir)
     return export_vendor_portal(spark, m, vendors.vendor_scorecard(m), run_folder(spark, "vendor-portal"))
 
 
 def refresh_all_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     from procurespark.plans.refresh import refresh_all_outputs as refresh
-    from procurespark.session import run_folder
 
     return refresh(spark, tables_dir, run_folder(spark, "refresh"))
 
@@ -377,14 +415,11 @@ def refresh_all_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def learned_delay_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the late-delivery classifier, save it with its held-out metrics, and return the predictions."""
-    from pyspark.sql import functions as F
-
     from procurespark.operators.learning import classifier_metrics, delivery_labels, learned_delay_classifier as fit
-    from procurespark.session import run_folder
 
-    m = master_table(spark, tables_dir)
+    m = stored_master(spark, tables_dir)
     folder = run_folder(spark, "delay-classifier")
-    preds, _model, scored = fit(m, model_path=f"{folder}/model")
+    preds, _model, scored = fit(m, folder)
     train_late = (
         delivery_labels(m.where(F.col("PODate") < F.lit("2024-07-01").cast("date")))
         .agg(F.avg("label").alias("r")).first()["r"]
@@ -401,6 +436,27 @@ def monthly_spend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dispute_root_cause_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from procurespark.operators.disputes import classify_disputes
+    return classify_disputes(_clean(spark, tables_dir, "invoices")).drop("Amount")
+
+
+def dispute_root_cause_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summarise_disputes(classify_disputes(_clean(spark, tables_dir, "invoices")))
+
+
+# Payables and supplier spend.
+
+def payables_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payables.payables_aging(_clean(spark, tables_dir, "invoices"), _clean(spark, tables_dir, "payments"))
+
+
+def three_way_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check every invoice against its receipt and order; invoices that do not match are also published apart for review."""
+    folder = run_folder(spark, "three-way-match")
+    checked = published(payables.three_way_match(*(_clean(spark, tables_dir, t) for t in ("invoices", "goods_receipts", "purchase_orders"))),
+                        f"{folder}/invoices")
+    publish_parquet(checked.where("MatchResult <> 'Matched'"), f"{folder}/review")
+    return checked
+
 
-    return classify_disputes(clean_invoices(spark, tables_dir))
+def supplier_spend_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payables.supplier_spend_concentration(master_table(spark, tables_dir))

@@ -11,6 +11,7 @@ a new attempt instead of deleting anything.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,16 @@ from pyspark.sql import types as T
 COMMIT_SCHEMA = "attempt string"
 
 
+def read_if_exists(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The frame that ``read`` gives, or None when its path does not exist. Any other failure is raised."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def new_attempt(path: str) -> str:
     return f"{path.rstrip('/')}/attempt-{uuid.uuid4().hex}"
 
@@ -31,11 +42,8 @@ def _commit(spark: SparkSession, path: str, attempt: str) -> None:
 
 def published_attempt(spark: SparkSession, path: str) -> str | None:
     """The committed attempt folder of a dataset, or None when none has been committed."""
-    try:
-        rows = spark.read.schema(COMMIT_SCHEMA).json(f"{path.rstrip('/')}/_published").collect()
-    except AnalysisException:
-        return None
-    attempts = sorted(r.attempt for r in rows if r.attempt)
+    records = read_if_exists(lambda: spark.read.schema(COMMIT_SCHEMA).json(f"{path.rstrip('/')}/_published"))
+    attempts = sorted(r.attempt for r in records.collect() if r.attempt) if records is not None else []
     return attempts[0] if attempts else None
 
 
@@ -79,6 +87,12 @@ def publish_parquet(df: DataFrame, path: str, partition_by: list[str] | None = N
     return attempt
 
 
+def published(df: DataFrame, path: str) -> DataFrame:
+    """Publish a dataset and return it read back, so that later steps start from the stored rows."""
+    publish_parquet(df, path)
+    return read_published(df.sparkSession, path)
+
+
 def publish_csv(df: DataFrame, path: str) -> None:
     """Write a dataset as headed CSV into a new folder: null as an empty field, dates as yyyy-MM-dd, RFC 4180 quoting."""
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)

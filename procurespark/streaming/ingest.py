@@ -6,30 +6,32 @@ independent of how the stream is cut into micro-batches:
 * The source is a folder of Parquet files read with ``readStream``; the
   checkpoint records which files each micro-batch consumed, so a restarted
   query re-runs an unfinished batch on exactly the same files.
-* Replayed rows are dropped with ``dropDuplicatesWithinWatermark`` keyed on
-  the row (or the business key), with a watermark on ``LoadedAt``; the state
-  is bounded by the watermark instead of growing with the whole history.
-* ``foreachBatch`` writes the batch's result into a new folder and then
-  appends a commit record (batch id, folder). Readers take one committed
-  folder per batch id, so a batch that is run again after a stop never adds
-  rows twice, and nothing is ever deleted. Aggregating jobs write per-batch partial sums whose
-  final values are a plain ``groupBy`` over all batches; partial sums of
-  integers and cents are exact, so the result does not depend on batch
-  boundaries.
+* ``foreachBatch`` keeps every accepted row in a store divided into parts (the
+  load day, or a hash of the business key). A new row is compared only with
+  stored rows of its own part, however long ago they came, so no row is
+  lost for arriving late and none is taken twice.
+* Each batch writes to a new folder and then appends a commit record (batch
+  id, folder). Readers take one committed folder per batch id, and a batch that
+  runs again ignores its own earlier attempts, so nothing is ever deleted.
+  Aggregating jobs write per-batch partial sums whose final values are a plain
+  ``groupBy`` over all batches; partial sums of integers and cents are exact, so
+  the result does not depend on batch boundaries.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurespark.operators.cleaning import clean_columns
+from procurespark.plans.publish import read_if_exists
 from procurespark.schemas import GOODS_RECEIPTS, PAYMENTS, PURCHASE_ORDERS
 
-DEFAULT_DEDUP_DELAY = "1 day"
+KEY_PARTS = 64
+COMMITS_SCHEMA = "batch_id long, folder string"
 
 
 def _source(spark: SparkSession, path: str, schema, files_per_batch: int | None) -> DataFrame:
@@ -48,55 +50,72 @@ def _run(query_builder, checkpoint: str, available_now: bool = True, timeout_s:
     return handle
 
 
-COMMITS_SCHEMA = "batch_id long, folder string"
+def _committed(spark: SparkSession, sink: str) -> dict[int, str]:
+    """One committed folder per batch id (the commit list is one small row per micro-batch)."""
+    records = read_if_exists(lambda: spark.read.schema(COMMITS_SCHEMA).json(f"{sink.rstrip('/')}/_commits"))
+    chosen: dict[int, str] = {}
+    for c in records.collect() if records is not None else []:
+        if c.batch_id not in chosen or c.folder < chosen[c.batch_id]:
+            chosen[c.batch_id] = c.folder
+    return chosen
 
 
-def _batch_writer(sink: str, fn):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{sink.rstrip('/')}/data/b{batch_id:09d}-{uuid.uuid4().hex}"
-        fn(batch.drop(EVENT_TIME)).write.mode("errorifexists").parquet(folder)
-        batch.sparkSession.createDataFrame([(batch_id, folder)], COMMITS_SCHEMA).coalesce(1).write.mode(
-            "append").json(f"{sink.rstrip('/')}/_commits")
-    return write
+def _read_batches(spark: SparkSession, sink: str, part: str, schema: str) -> DataFrame:
+    """Union of one result of every committed batch."""
+    folders = [f"{folder}/{part}" for folder in sorted(_committed(spark, sink).values())]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    # Part folders are only an index for the batch writer, so their names are not read as columns.
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
 
 
-# Watermarks need a zoned timestamp; the load time is zone-less, so the event
-# time is its zoned copy (an order-preserving cast, derived from the row).
-EVENT_TIME = "_event_time"
+def row_key() -> Column:
+    """A digest of the whole row."""
+    return F.sha2(F.to_json(F.struct("*")), 256)
 
 
-def _dedup(rows: DataFrame, delay: str, subset: list[str] | None = None) -> DataFrame:
-    """Drop replays of a row (or of a business key) seen within ``delay`` of load time."""
-    timed = rows.withColumn(EVENT_TIME, F.col("LoadedAt").cast("timestamp")).withWatermark(EVENT_TIME, delay)
-    if subset is None:
-        return timed.dropDuplicatesWithinWatermark()
-    return timed.dropDuplicatesWithinWatermark(subset)
+def load_day() -> Column:
+    """Identical rows share their load time, so replays of a row are in the same part."""
+    return F.coalesce(F.to_date("LoadedAt").cast("string"), F.lit("none"))
 
 
-def _read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """Union of one committed folder per batch id (the commit list is one small row per micro-batch)."""
-    try:
-        commits = spark.read.schema(COMMITS_SCHEMA).json(f"{sink.rstrip('/')}/_commits").collect()
-    except AnalysisException:
-        commits = []
-    chosen: dict[int, str] = {}
-    for c in commits:
-        if c.batch_id not in chosen or c.folder < chosen[c.batch_id]:
-            chosen[c.batch_id] = c.folder
-    if not chosen:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*sorted(chosen.values()))
+def _batch_writer(sink: str, key: Column, part: Column, results: dict[str, Callable[[DataFrame, str], DataFrame]]):
+    """Store the batch's new rows, then write each result computed from them; ``results`` get (new rows, the batch's folder)."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = sorted(f for i, f in _committed(spark, sink).items() if i != batch_id)
+        folder = f"{sink.rstrip('/')}/data/b{batch_id:09d}-{uuid.uuid4().hex}"
+        keyed = batch.withColumns({"_key": key, "_part": part}).dropDuplicates(["_key"])
+        schema = keyed.schema
+        if earlier:
+            # Parts are load days or key hashes; the file scan reads the batch's own parts only.
+            parts = [r[0] for r in keyed.select("_part").distinct().collect()]
+            stored = [spark.read.schema(schema).parquet(f"{f}/rows").where(F.col("_part").isin(parts)).select("_part", "_key") for f in earlier]
+            seen = stored[0]
+            for s in stored[1:]:
+                seen = seen.unionAll(s)
+            keyed = keyed.join(seen, ["_part", "_key"], "left_anti")
+        keyed.select(*schema.names).write.mode("errorifexists").partitionBy("_part").parquet(f"{folder}/rows")
+        new = spark.read.schema(schema).parquet(f"{folder}/rows")
+        for name, make in results.items():
+            make(new.drop("_key", "_part"), folder).write.mode("errorifexists").parquet(f"{folder}/{name}")
+        spark.createDataFrame([(batch_id, folder)], COMMITS_SCHEMA).coalesce(1).write.mode("append").json(f"{sink.rstrip('/')}/_commits")
+    return write
 
 
 # Daily order spend with a fixed lateness limit.
 
 DAILY_PARTIAL_SCHEMA = "PODay date, Orders bigint, Spend decimal(38,2), LateRows bigint, MaxLoadedAt timestamp_ntz"
+CLOSED_SCHEMA = "PODay date, Orders bigint, Spend double"
+
+
+def _limit(day: str, lateness_days: int) -> Column:
+    return F.timestamp_add("DAY", F.lit(lateness_days), F.col(day).cast("timestamp_ntz"))
 
 
 def daily_spend_partials(rows: DataFrame, lateness_days: int = 30) -> DataFrame:
     """Per order day of one batch: on-time rows and spend, and late rows (loaded after day + limit)."""
-    limit = F.timestamp_add("DAY", F.lit(lateness_days), F.col("PODate").cast("timestamp_ntz"))
-    late = F.col("LoadedAt") > limit
+    late = F.col("LoadedAt") > _limit("PODate", lateness_days)
     return (
         rows.where(F.col("PODate").isNotNull())
         .groupBy(F.col("PODate").alias("PODay"))
@@ -109,33 +128,42 @@ def daily_spend_partials(rows: DataFrame, lateness_days: int = 30) -> DataFrame:
     )
 
 
+def _day_totals(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("PODay").agg(
+        F.sum("Orders").cast("bigint").alias("Orders"),
+        F.coalesce(F.sum("Spend").cast("double"), F.lit(0.0)).alias("Spend"),
+        F.sum("LateRows").cast("bigint").alias("LateRows"),
+    )
+
+
 def start_daily_spend(
     spark: SparkSession, source: str, sink: str, checkpoint: str, lateness_days: int = 30,
-    files_per_batch: int | None = 1, dedup_delay: str = DEFAULT_DEDUP_DELAY, available_now: bool = True,
+    files_per_batch: int | None = 1, available_now: bool = True,
 ):
-    """Stream order rows into per-batch partial day totals (see ``daily_spend_result``)."""
+    """Stream order rows into per-batch partial day totals, and emit each day once when its limit has passed."""
     cleaned = _source(spark, source, PURCHASE_ORDERS.raw, files_per_batch).select(*clean_columns(PURCHASE_ORDERS))
-    unique = _dedup(cleaned, dedup_delay)
-    writer = _batch_writer(sink, lambda b: daily_spend_partials(b, lateness_days))
-    return _run(unique.writeStream.foreachBatch(writer), checkpoint, available_now)
+
+    def closed(rows: DataFrame, folder: str) -> DataFrame:
+        session = rows.sparkSession
+        parts = _read_batches(session, sink, "days", DAILY_PARTIAL_SCHEMA).unionByName(
+            session.read.schema(DAILY_PARTIAL_SCHEMA).parquet(f"{folder}/days"))
+        clock = parts.agg(F.max("MaxLoadedAt").alias("_clock"))
+        final = _day_totals(parts).crossJoin(F.broadcast(clock)).where(_limit("PODay", lateness_days) < F.col("_clock"))
+        return final.join(daily_spend_closed(session, sink).select("PODay"), "PODay", "left_anti").select("PODay", "Orders", "Spend")
+
+    writer = _batch_writer(sink, row_key(), load_day(), {
+        "days": lambda rows, _: daily_spend_partials(rows, lateness_days), "closed": closed})
+    return _run(cleaned.writeStream.foreachBatch(writer), checkpoint, available_now)
 
 
 def daily_spend_result(spark: SparkSession, sink: str) -> DataFrame:
-    """Final per-day totals over every batch written so far."""
-    parts = _read_batches(spark, sink, DAILY_PARTIAL_SCHEMA)
-    return parts.groupBy("PODay").agg(
-        F.sum("Orders").cast("bigint").alias("Orders"),
-        F.coalesce(F.sum("Spend").cast("double"), F.lit(0.0)).alias("Spend"),
-        F.sum("LateRows").cast("bigint").alias("LateRows"),
-    )
+    """Per-day totals over every batch written so far."""
+    return _day_totals(_read_batches(spark, sink, "days", DAILY_PARTIAL_SCHEMA))
 
 
-def daily_spend_closed(spark: SparkSession, sink: str, lateness_days: int = 30) -> DataFrame:
-    """Days whose lateness limit has passed on the stream's load clock: their spend is final."""
-    parts = _read_batches(spark, sink, DAILY_PARTIAL_SCHEMA)
-    clock = parts.agg(F.max("MaxLoadedAt").alias("_clock"))
-    limit = F.timestamp_add("DAY", F.lit(lateness_days), F.col("PODay").cast("timestamp_ntz"))
-    return daily_spend_result(spark, sink).crossJoin(F.broadcast(clock)).where(limit < F.col("_clock")).drop("_clock")
+def daily_spend_closed(spark: SparkSession, sink: str) -> DataFrame:
+    """The emitted days: each once, when the stream's load clock passed its lateness limit."""
+    return _read_batches(spark, sink, "closed", CLOSED_SCHEMA)
 
 
 # Weekly delivery performance per vendor.
@@ -170,17 +198,25 @@ def delivery_partials(receipts: DataFrame) -> DataFrame:
 
 def start_vendor_delivery_monitor(
     spark: SparkSession, source: str, orders: DataFrame, sink: str, checkpoint: str,
-    files_per_batch: int | None = 1, dedup_delay: str = DEFAULT_DEDUP_DELAY, available_now: bool = True,
+    files_per_batch: int | None = 1, available_now: bool = True,
 ):
-    """Stream receipts, match them to their orders and write per-batch weekly partials."""
+    """Stream receipts, match them to their orders and write per-batch weekly partials.
+
+    The expected dates are written once, at the start, and every batch joins that table.
+    """
+    path = f"{sink.rstrip('/')}/expected-{uuid.uuid4().hex}"
+    expected_delivery_by_order(orders).write.parquet(path)
     cleaned = _source(spark, source, GOODS_RECEIPTS.raw, files_per_batch).select(*clean_columns(GOODS_RECEIPTS))
-    unique = _dedup(cleaned, dedup_delay)
-    matched = unique.where(F.col("ReceivedDate").isNotNull()).join(expected_delivery_by_order(orders), "POID", "inner")
-    return _run(matched.writeStream.foreachBatch(_batch_writer(sink, delivery_partials)), checkpoint, available_now)
+
+    def weeks(rows: DataFrame, _: str) -> DataFrame:
+        expected = rows.sparkSession.read.schema("POID string, ExpectedDelivery date").parquet(path)
+        return delivery_partials(rows.where(F.col("ReceivedDate").isNotNull()).join(expected, "POID"))
+
+    return _run(cleaned.writeStream.foreachBatch(_batch_writer(sink, row_key(), load_day(), {"weeks": weeks})), checkpoint, available_now)
 
 
 def vendor_delivery_result(spark: SparkSession, sink: str) -> DataFrame:
-    parts = _read_batches(spark, sink, DELIVERY_PARTIAL_SCHEMA)
+    parts = _read_batches(spark, sink, "weeks", DELIVERY_PARTIAL_SCHEMA)
     return parts.groupBy("VendorID", "WeekStart").agg(
         F.sum("Receipts").cast("bigint").alias("Receipts"),
         F.sum("LateReceipts").cast("bigint").alias("LateReceipts"),
@@ -200,14 +236,15 @@ PAYMENT_TABLE_SCHEMA = (
 
 def start_payment_ingest(
     spark: SparkSession, source: str, table: str, checkpoint: str,
-    files_per_batch: int | None = 1, dedup_delay: str = DEFAULT_DEDUP_DELAY, available_now: bool = True,
+    files_per_batch: int | None = 1, available_now: bool = True,
 ):
     """Stream payments into a cleaned table, one row per payment id, exactly once."""
     cleaned = _source(spark, source, PAYMENTS.raw, files_per_batch).select(*clean_columns(PAYMENTS))
-    unique = _dedup(cleaned.where(F.col("PaymentID").isNotNull()), dedup_delay, ["PaymentID"])
-    return _run(unique.writeStream.foreachBatch(_batch_writer(table, lambda b: b)), checkpoint, available_now)
+    part = F.pmod(F.xxhash64("PaymentID"), F.lit(KEY_PARTS)).cast("string")
+    writer = _batch_writer(table, F.col("PaymentID"), part, {})
+    return _run(cleaned.where(F.col("PaymentID").isNotNull()).writeStream.foreachBatch(writer), checkpoint, available_now)
 
 
 def payment_table(spark: SparkSession, table: str) -> DataFrame:
     """The ingested payments table."""
-    return _read_batches(spark, table, PAYMENT_TABLE_SCHEMA).select(*PAYMENT_COLUMNS)
+    return _read_batches(spark, table, "rows", PAYMENT_TABLE_SCHEMA).select(*PAYMENT_COLUMNS)

@@ -10,6 +10,7 @@ from oracle import tables_dir
 from procurespark.operators import cycle, learning, trends
 from procurespark.operators.disputes import classify_disputes
 from procurespark.plans import jobs
+from procurespark.session import run_folder
 
 
 def test_approx_unique_vendors_within_tolerance(spark):
@@ -53,9 +54,13 @@ def test_dispute_notes_classified(spark):
         ("I4", "V1", "P4", "Disputed", None),
         ("I5", "V1", "P5", "Disputed", "see attachment"),
         ("I6", "V1", "P6", "Approved", "duplicate of earlier invoice"),
+        ("I7", "V1", "P7", "Disputed", "Tax amount calculated on wrong base | history: call 1: unit price differs from order"),
+        ("I8", "V1", "P8", "Disputed", "fretful tone, steuerung broken"),
     ]
     inv = spark.createDataFrame(rows, "InvoiceID string, VendorID string, POID string, InvoiceStatus string, "
-                                      "DisputeNote string")
+                                      "DisputeNote string").selectExpr(
+        "*", "100D AS InvoiceAmount", "18D AS TaxAmount", "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS LoadedAt")
+    inv = inv.unionByName(inv)
     got = {r.InvoiceID: (r.RootCause, r.AllCauses) for r in classify_disputes(inv).collect()}
     assert got == {
         "I1": ("Price mismatch", ["Price mismatch", "Wrong cost center"]),
@@ -63,6 +68,8 @@ def test_dispute_notes_classified(spark):
         "I3": ("Quality rejection", ["Quality rejection"]),
         "I4": ("No note", []),
         "I5": ("Unclassified", []),
+        "I7": ("Tax error", ["Tax error"]),
+        "I8": ("Unclassified", []),
     }
 
 
@@ -82,10 +89,18 @@ def test_forecast_beats_naive_and_covers(spark):
 
 def test_classifier_beats_majority_on_held_out_orders(spark):
     m = jobs.build_master(spark, tables_dir("sf0.01"))
-    preds, _model, scored = learning.learned_delay_classifier(m)
+    preds, _model, scored = learning.learned_delay_classifier(m, run_folder(spark, "classifier"))
     assert preds.count() == preds.select("POID").distinct().count()
     late = learning.delivery_labels(m.where(F.col("PODate") < F.lit("2024-07-01").cast("date"))).agg(
         F.avg("label")).first()[0]
     metrics = learning.classifier_metrics(scored, late > 0.5).first()
     assert metrics.Accuracy >= metrics.MajorityAccuracy
     assert metrics.RocAuc >= 0.55
+
+
+def test_every_order_from_the_cutoff_is_scored(spark):
+    # Order ids with rows on both sides of the cut-off date, and a column with more values than the default number of bins.
+    m = jobs.build_master(spark, tables_dir("odd")).withColumn(
+        "PlantCode", F.concat(F.lit("P"), F.pmod(F.xxhash64("POID"), F.lit(100)).cast("string")))
+    preds, _model, _scored = learning.learned_delay_classifier(m, run_folder(spark, "classifier-odd"))
+    assert preds.count() == m.where("PODate >= DATE '2024-07-01'").select("POID").distinct().count()

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from oracle import tables_dir
 from procurespark.operators import changes
 from procurespark.operators.cleaning import clean_table
+from procurespark.operators.master import build_master
 from procurespark.plans import jobs
 from procurespark.plans.exports import export_master_csv, export_vendor_portal
 from procurespark.plans.incremental import BATCH_TABLES, IncrementalMaster
 from procurespark.plans.publish import read_published
 from procurespark.plans.refresh import refresh_all_outputs
-from procurespark.schemas import PURCHASE_ORDERS
+from procurespark.schemas import PAYMENTS, PURCHASE_ORDERS, TABLES
 from procurespark.session import run_folder
 from procurespark.sources.raw import read_raw
 from procurespark.streaming import ingest
@@ -121,3 +122,37 @@ def test_refresh_publishes_every_dataset_and_resumes(spark):
     assert rows(read_published(spark, f"{out}/vendor_scorecard")) == rows(jobs.vendor_scorecard(spark, src))
     summary = read_published(spark, f"{out}/kpi_summary_json", fmt="json")
     assert len(summary.columns) == 13 and summary.count() == 1
+
+
+def test_streams_keep_late_rows_and_write_each_payment_once(spark):
+    # Made-up payments: one loaded five days before the rest of the stream, one id that returns eight days later.
+    row = lambda i, day: (f"PAY{i}", f"I{i}", "V1", "2024-03-01", "2024-03-01", 10.0, 0.0, "ACH", "x", "Completed", "CC", day)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PAYMENTS.raw.fields if f.name != "LoadedAt") + ", LoadedAt string"
+    root = run_folder(spark, "late-payments")
+    for rows_of_file in ([row(1, "2024-03-10"), row(2, "2024-03-10")], [row(3, "2024-03-05"), row(1, "2024-03-10")], [row(2, "2024-03-18")]):
+        spark.createDataFrame(rows_of_file, schema).withColumn("LoadedAt", F.to_timestamp_ntz("LoadedAt")).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        ingest.start_payment_ingest(spark, f"{root}/in", f"{root}/t", f"{root}/ck")
+    assert sorted(r.PaymentID for r in ingest.payment_table(spark, f"{root}/t").collect()) == ["PAY1", "PAY2", "PAY3"]
+
+
+def test_closed_days_are_emitted_once(spark):
+    raw, root = read_raw(spark, tables_dir("odd"), "purchase_orders"), run_folder(spark, "closed-days")
+    land(spark, raw, f"{root}/in", 3)
+    ingest.start_daily_spend(spark, f"{root}/in", f"{root}/out", f"{root}/ck")
+    closed = ingest.daily_spend_closed(spark, f"{root}/out")
+    totals = {r.PODay: r.Spend for r in ingest.daily_spend_result(spark, f"{root}/out").collect()}
+    assert closed.count() == closed.select("PODay").distinct().count() > 0
+    assert all(totals[r.PODay] == r.Spend for r in closed.collect())
+
+
+def test_incremental_master_takes_batches_in_any_order_and_follows_vendors(spark):
+    src = tables_dir("sf0.001")
+    raw = {n: read_raw(spark, src, n) for n in BATCH_TABLES}
+    vendors = read_raw(spark, src, "vendor_master")
+    third = lambda t, k: t.where(F.pmod(F.xxhash64("LoadedAt"), F.lit(3)) == k)
+    store = IncrementalMaster(spark, run_folder(spark, "inc-order"), parts=4)
+    renamed = vendors.withColumn("VendorName", F.when(F.col("VendorID") == "V00000001", "Renamed").otherwise(F.col("VendorName")))
+    for batch_id, known in ((1, vendors), (3, vendors), (2, renamed)):
+        assert store.merge(batch_id, {n: third(t, batch_id - 1) for n, t in raw.items()}, known)
+    whole = build_master(*(clean_table(t, TABLES[n]) for n, t in {"vendor_master": renamed, **raw}.items()))
+    assert rows(store.table()) == rows(whole)
