@@ -27,6 +27,8 @@ def map_columns(df: DataFrame, function: Callable[..., dict], schema: str, rows:
             for start in range(0, batch.num_rows, rows):
                 out = function(*(column.to_pylist() for column in batch.slice(start, rows).columns))
                 yield pa.RecordBatch.from_pydict({name: out[name] for name in arrow.names}, schema=arrow)
+            # Workers live on after the task; what they no longer need goes back to the system.
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, fields)
 
