@@ -106,9 +106,10 @@ def write_in_training_order(docs: DataFrame, ranks_file: str, folder: str, lengt
     slot = lambda number: permuted(number, F.lit(total).cast("long"), key)
     shard = F.expr(f"slot div {per_shard}").alias("shard")
     shards = max(1, -(-total // per_shard))
+    # Slots are divided evenly, so the shard number is the range; looking for bounds would encode all texts once more.
     # Spark's text writer puts the bytes down as they are and ends each record with the separator.
     table.mapInArrow(cut, "number long, ids binary").select(F.col("ids").cast("string").alias("value"), slot(F.col("number")).alias("slot")).select(
-        "value", "slot", shard).repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot").select(
+        "value", "slot", shard).repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "slot").select(
         "value", "shard").write.partitionBy("shard").option("lineSep", "\0\0").text(folder)
 
     offsets = F.broadcast(docs.sparkSession.createDataFrame(list(first.items()), "task int, first long"))
