@@ -11,6 +11,18 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 
 from procurespark.session import run_folder
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(df: DataFrame) -> None:
+    """Let rows reach Python in batches of about 4 MB, unless the session has a setting of its own.
+
+    Spark's own bound is 64 MB, which an executor and each of its Python workers hold
+    several times over while they pass texts or n-gram sets on.
+    """
+    if df.sparkSession.conf.get(BATCH_BYTES, None) is None:
+        df.sparkSession.conf.set(BATCH_BYTES, "4m")
+
 
 def map_columns(df: DataFrame, function: Callable[..., dict], schema: str, rows: int = 512) -> DataFrame:
     """Apply ``function(*columns)`` to pieces of at most ``rows`` rows of ``df``.
@@ -21,6 +33,7 @@ def map_columns(df: DataFrame, function: Callable[..., dict], schema: str, rows:
     """
     fields: StructType = _parse_datatype_string(schema)
     arrow = to_arrow_schema(fields)
+    bound_batches(df)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

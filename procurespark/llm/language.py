@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from procurespark.llm.frames import free_name, map_columns
+from procurespark.llm.frames import bound_batches, free_name, map_columns
 
 UNKNOWN = "und"
 SIZE = 4096
@@ -104,6 +104,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sam
 
 def _prediction(docs: DataFrame, model: LanguageModel, text_col: str) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    bound_batches(docs)
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")
     def predict(texts: pa.Array) -> pa.Array:

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from procurespark.llm import bit_filter
 from procurespark.llm.components import components
-from procurespark.llm.frames import free_name, map_columns, stored
+from procurespark.llm.frames import bound_batches, free_name, map_columns, stored
 
 COUNT_BUCKETS = 1 << 18
 SIGNATURE_WORDS = 4
@@ -90,6 +90,7 @@ def shingle_counts(docs: DataFrame, text_col: str, n: int) -> np.ndarray:
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(total[found], pa.int64())], names=["bucket", "n"])
 
+    bound_batches(docs)
     rows = docs.select(text_col).mapInArrow(run, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(COUNT_BUCKETS, dtype=np.int64)
     counts[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
