@@ -16,3 +16,9 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "Rank") ->
     """
     best = df.orderBy(*order).limit(k)
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def largest_first(df: DataFrame, metric: str) -> DataFrame:
+    """A small result sorted by ``metric``, largest first and nulls last; ties follow the text columns."""
+    names = [name for name, kind in df.dtypes if kind == "string"]
+    return df.orderBy(F.col(metric).desc_nulls_last(), *names)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procurespark.functions.ranking import largest_first
 from procurespark.operators import (
     billing,
     changes,
@@ -121,15 +122,15 @@ def spend_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spend_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spend.spend_by_category(master_table(spark, tables_dir))
+    return largest_first(spend.spend_by_category(master_table(spark, tables_dir)), "TotalSpend")
 
 
 def spend_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spend.spend_by_department(master_table(spark, tables_dir))
+    return largest_first(spend.spend_by_department(master_table(spark, tables_dir)), "TotalSpend")
 
 
 def spend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spend.spend_by_month(master_table(spark, tables_dir))
+    return spend.spend_by_month(master_table(spark, tables_dir)).orderBy("Year", "Month")
 
 
 def spend_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,11 +152,11 @@ def delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delay_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return delivery.delay_distribution(master_table(spark, tables_dir))
+    return largest_first(delivery.delay_distribution(master_table(spark, tables_dir)), "Count")
 
 
 def delay_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return delivery.delay_by_vendor(master_table(spark, tables_dir))
+    return largest_first(delivery.delay_by_vendor(master_table(spark, tables_dir)), "AvgDelay")
 
 
 def otd_vs_target(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,7 +192,7 @@ def cycle_stage_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cycle_time_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cycle.cycle_time_by_category(master_table(spark, tables_dir))
+    return largest_first(cycle.cycle_time_by_category(master_table(spark, tables_dir)), "AvgDays")
 
 
 def approx_cycle_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,7 +238,7 @@ def dashboard_measures_by_category_month(spark: SparkSession, tables_dir: str) -
 # Vendors.
 
 def vendor_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return published(vendors.vendor_scorecard(master_table(spark, tables_dir)), run_folder(spark, "vendor-scorecard"))
+    return largest_first(published(vendors.vendor_scorecard(master_table(spark, tables_dir)), run_folder(spark, "vendor-scorecard")), "VendorScore")
 
 
 def vendor_scorecard_by_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,7 +263,7 @@ def orders_with_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vendor_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return published(vendors.vendor_risk_scores(master_table(spark, tables_dir)), run_folder(spark, "vendor-risk"))
+    return largest_first(published(vendors.vendor_risk_scores(master_table(spark, tables_dir)), run_folder(spark, "vendor-risk")), "TotalRiskScore")
 
 
 def risk_tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,7 +277,7 @@ def top_risky_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Trends.
 
 def monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.monthly_spend(master_table(spark, tables_dir))
+    return trends.monthly_spend(master_table(spark, tables_dir)).orderBy("POYear", "POMonth")
 
 
 def approx_unique_vendors_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,11 +285,11 @@ def approx_unique_vendors_by_month(spark: SparkSession, tables_dir: str) -> Data
 
 
 def category_spend_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.category_spend_trend(master_table(spark, tables_dir))
+    return trends.category_spend_trend(master_table(spark, tables_dir)).orderBy("Year", "Month", "Category")
 
 
 def spend_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return published(trends.spend_trend(master_table(spark, tables_dir)), run_folder(spark, "spend-trend"))
+    return published(trends.spend_trend(master_table(spark, tables_dir)), run_folder(spark, "spend-trend")).orderBy("POYear", "POMonth")
 
 
 def spend_trend_filled_months(spark: SparkSession, tables_dir: str) -> DataFrame:
