@@ -9,7 +9,8 @@ only texts that meet on a prefix n-gram are compared:
    n-grams from rare to frequent;
 2. every distinct set lists its prefix; prefix n-grams of a single set are left out;
 3. on each remaining n-gram, all sets are compared with one of them, and links give
-   a first grouping;
+   a first grouping; this centre is the set with the fewest rarer n-grams, as the least
+   edited text of a group is linked with most of the others;
 4. on each n-gram that still joins different groups, all pairs across groups are compared.
 
 A pair is compared in full, once, only if sizes (length filter), places of
@@ -184,18 +185,19 @@ def _judged(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int) -
     entries = sets.select("set", F.col("size").cast("int").alias("size"), F.posexplode("prefix").alias("pos", "token"))
     # Most n-grams that meet by chance are in two sets only, and their sizes often rule out a link already.
     shared = entries.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.min("size").alias("low"), F.max("size").alias("high")).where(
-        f"n > 1 AND (n > 2 OR 100L * low >= {percent} * high)").select("token")
+        f"n > 1 AND (n > 2 OR 100L * low >= {percent} * high)").select("token", F.expr("n > 2").alias("many"))
     hits = stored(entries.drop("size").join(shared, "token").join(sets.select("set", "size", "signature"), "set"), "shared-prefixes")
 
     def links(pairs: DataFrame) -> DataFrame:
         ordered = pairs.select(F.least("p.set", "q.set").alias("a"), F.greatest("p.set", "q.set").alias("b")).distinct()
         return stored(_verified(stored(_close_enough(ordered, percent, sets), "candidate-pairs"), rows, n, percent, sets), "links")
 
-    centres = hits.groupBy("token").agg(F.min(F.struct("set", "pos", "size", "signature")).alias("c")).select("token", "c.*")
+    centres = hits.groupBy("token").agg(F.min(F.struct("pos", "set", "size", "signature")).alias("c")).select("token", "c.*")
     first = components(links(hits.alias("p").join(
         centres.alias("q"), F.expr("p.token = q.token AND p.set <> q.set") & _may_link("p", "q", percent))))
 
-    grouped = hits.join(first.withColumnRenamed("node", "set"), "set", "left").withColumn("label", F.coalesce("label", "set"))
+    # The only pair of an n-gram in two sets has been compared by now.
+    grouped = hits.where("many").drop("many").join(first.withColumnRenamed("node", "set"), "set", "left").withColumn("label", F.coalesce("label", "set"))
     grouped = stored(grouped, "grouped-prefixes")
     # Of two sets in different groups, at least one is outside the n-gram's largest group.
     largest = grouped.groupBy("token", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("token").agg(
