@@ -125,6 +125,18 @@ def test_near_duplicates(docs, n, percent):
     assert got == plain.near_groups(corpus(), n, percent)
 
 
+def test_near_duplicates_in_a_large_group_of_edited_texts(spark):
+    """Copies with one to four changed words: the more edited ones are linked over less edited ones only."""
+    draw, rows = random.Random(5), []
+    for i in range(150):
+        words = [f"w{k}" for k in range(120)]
+        for place in draw.sample(range(120), 1 + i % 4):
+            words[place] = f"new{draw.randrange(40)}"
+        rows.append((i, " ".join(words)))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == plain.near_groups(rows, 5, 80)
+
+
 def test_drop_near_duplicates(spark, docs, empty):
     expected = {i for i, (_, c) in plain.near_groups(corpus(), 5, 80).items() if c == i}
     kept = near_duplicates.drop_near_duplicates(clashing(docs))
