@@ -4,7 +4,9 @@ Values of four kinds (email, ip, card, phone) are found by their form. They are
 protected entities. The words around them are then weighed over the whole corpus:
 pointwise mutual information between a value and a word, divided by the information
 content of the value, tells which part of the value's identity the word discloses
-(1: the word occurs with this value only). Words above a threshold are generalised
+(near 1: the word occurs with this value only). The estimate is smoothed by one further
+text that has the word without the value, so a value that occurs once is weighed like any other and
+more texts give more certainty. Words above a threshold are generalised
 to what kind of word they are, words above a higher one are removed.
 """
 
@@ -70,8 +72,8 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _contexts(text: str, spans: list[tuple[str, int, int]], width: int) -> list[tuple[str, int, list[tuple[str, int, int]]]]:
-    """For each span: its value, a hash of the words around it, and those words with their places."""
+def _contexts(text: str, spans: list[tuple[str, int, int]], width: int) -> list[tuple[str, list[tuple[str, int, int]]]]:
+    """For each span: its value, and the words around it with their places."""
     taken = np.zeros(len(text) + 1, dtype=bool)
     for _, start, end in spans:
         taken[start:end] = True
@@ -83,17 +85,16 @@ def _contexts(text: str, spans: list[tuple[str, int, int]], width: int) -> list[
         after = [m for m in WORD.finditer(text, end, min(len(text), end + reach)) if not taken[m.start():m.end()].any()][:width]
         words = [(m[0].lower(), m.start(), m.end()) for m in before + after]
         value = text[start:end].lower() if kind in ("email", "ip") else re.sub("[^0-9]", "", text[start:end])
-        out.append((f"{kind}:{value}", xxhash.xxh64_intdigest("\0".join(w for w, *_ in words)) >> 1, words))
+        out.append((f"{kind}:{value}", words))
     return out
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 6, least_contexts: int = 3,
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 6,
                        generalise_from: float = 0.8) -> DataFrame:
     """One row per input row: id, text_hash and ``spans`` (kind, start, end, disclosure).
 
     Pattern spans have disclosure 1. A word within ``width`` words of a value gets a ``term`` span
-    when it occurs with this value in ``least_contexts`` different surroundings or more
-    (copies of a text count once) and discloses at least ``generalise_from`` of it. Documents without a
+    when it discloses at least ``generalise_from`` of it, however rare the value is. Documents without a
     protected value get no spans. A null text counts as empty.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
@@ -102,22 +103,21 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def find(ids: list, texts: list, hashes: list) -> dict:
         found = [pattern_spans(text or "") for text in texts]
         return {"id": ids, "text_hash": hashes, "base": [[dict(zip(("kind", "start", "end"), s)) for s in spans] for spans in found],
-                "near": [[{"entity": e, "context": c, "words": [dict(zip(("word", "start", "end"), w)) for w in words]}
-                          for e, c, words in _contexts(text or "", spans, width)] for text, spans in zip(texts, found)]}
+                "near": [[{"entity": e, "words": [dict(zip(("word", "start", "end"), w)) for w in words]}
+                          for e, words in _contexts(text or "", spans, width)] for text, spans in zip(texts, found)]}
 
     word = "struct<word: string, start: int, end: int>"
     base = stored(map_columns(rows, find, f"id {id_type}, text_hash long, base array<{SPAN}>, "
-                              f"near array<struct<entity: string, context: long, words: array<{word}>>>"), "personal-data")
+                              f"near array<struct<entity: string, words: array<{word}>>>"), "personal-data")
 
     near = base.where("size(near) > 0").select("id", "text_hash", F.explode("near").alias("n")).select("id", "text_hash", "n.*")
-    contexts = near.select("entity", "context", F.expr("array_distinct(transform(words, w -> w.word))").alias("words")).distinct()
-    of_entity = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    together = contexts.select("entity", F.explode("words").alias("word")).groupBy("entity", "word").agg(
-        F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= least_contexts)
+    of_entity = near.select("entity", "text_hash").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
+    together = near.select("entity", "text_hash", F.explode("words.word").alias("word")).distinct().groupBy("entity", "word").agg(
+        F.count(F.lit(1)).alias("n_both"))
     together = stored(together.join(of_entity, "entity"), "co-occurrence")
 
     # In how many documents of the whole corpus each of these words occurs.
-    bits = 1 << 22
+    bits = bit_filter.DEFAULT_BITS
     wanted = docs.sparkSession.sparkContext.broadcast(
         bit_filter.as_array(bit_filter.filter_of(together.select(F.xxhash64("word").alias("h")), "h", bits), bits))
 
@@ -133,7 +133,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     of_word = map_columns(rows.select("text"), words_of, "word string, n long", rows=10_000).groupBy("word").agg(F.sum("n").alias("n_word"))
     n_docs = base.agg(F.count(F.lit(1)).alias("n_docs"))
-    disclosure = F.expr("ln(n_both * n_docs / (n_entity * greatest(n_word, n_both))) / ln(greatest(n_docs / n_entity, 1.000001D))")
+    disclosure = F.expr("ln(n_both * n_docs / (n_entity * (greatest(n_word, n_both) + 1))) / ln(greatest(n_docs / n_entity, 1.000001D))")
     risky = together.join(of_word, "word").crossJoin(F.broadcast(n_docs)).withColumn("disclosure", F.least(disclosure, F.lit(1.0))).where(
         F.col("disclosure") >= generalise_from).select("entity", "word", "disclosure")
 

@@ -88,6 +88,17 @@ def test_terms_that_disclose_a_value_are_found_and_replaced(spark, empty):
     assert personal_data.sanitise(empty).count() == 0
 
 
+def test_a_name_beside_a_value_that_occurs_once_is_found(spark):
+    # Made-up people, each with an address in one document.
+    filler = "office river cloud garden winter lamp"
+    rows = [(i, f"{filler} Zorblatt{chr(97 + i)} office kim{i}@example.org {filler}") for i in range(5)]
+    rows += [(100 + i, f"{filler} number{i}") for i in range(200)]
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    text = dict(rows)
+    assert all({text[i][s.start:s.end] for s in found[i]} == {f"kim{i}@example.org", f"Zorblatt{chr(97 + i)}"} for i in range(5))
+    assert not any(found[100 + i] for i in range(200))
+
+
 def test_shards_are_equal_gapless_and_reproducible(docs, empty):
     places = lambda df: {r.doc_id: (r.shard, r.slot) for r in sharding.shard_rows(df, 7, ["doc_id"]).collect()}
     got = places(docs)
