@@ -13,7 +13,9 @@ to what kind of word they are, words above a higher one are removed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
+from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
@@ -72,75 +74,119 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _contexts(text: str, spans: list[tuple[str, int, int]], width: int) -> list[tuple[str, list[tuple[str, int, int]]]]:
-    """For each span: its value, and the words around it with their places."""
+def _entity(text: str, kind: str, start: int, end: int) -> str:
+    """The value of a span, the same for every way to write it."""
+    return f"{kind}:" + (text[start:end].lower() if kind in ("email", "ip") else re.sub("[^0-9]", "", text[start:end]))
+
+
+def _words(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The lower-cased words outside the spans, with their places."""
     taken = np.zeros(len(text) + 1, dtype=bool)
     for _, start, end in spans:
         taken[start:end] = True
-    out = []
+    return [(m[0].lower(), m.start(), m.end()) for m in WORD.finditer(text) if not spans or not taken[m.start():m.end()].any()]
+
+
+def _beside(text: str, spans: list[tuple[str, int, int]], width: int) -> dict[str, set[str]]:
+    """For each value of a text, the ``width`` words before and after it, wherever it stands."""
+    words, out = _words(text, spans) if spans else [], {}
+    starts = [start for _, start, _ in words]
     for kind, start, end in spans:
-        # Words longer than the reach are not names; the cut only limits how far to look.
-        reach = 24 * width
-        before = [m for m in WORD.finditer(text, max(0, start - reach), start) if not taken[m.start():m.end()].any()][-width:]
-        after = [m for m in WORD.finditer(text, end, min(len(text), end + reach)) if not taken[m.start():m.end()].any()][:width]
-        words = [(m[0].lower(), m.start(), m.end()) for m in before + after]
-        value = text[start:end].lower() if kind in ("email", "ip") else re.sub("[^0-9]", "", text[start:end])
-        out.append((f"{kind}:{value}", words))
+        before, after = bisect_left(starts, start), bisect_left(starts, end)
+        near = words[max(0, before - width):before] + words[after:after + width]
+        out.setdefault(_entity(text, kind, start, end), set()).update(w for w, *_ in near)
     return out
 
 
+def _hash(values: Collection[str]) -> np.ndarray:
+    """Spark's ``xxhash64`` of each string."""
+    return np.fromiter((xxhash.xxh64_intdigest(v, 42) for v in values), dtype=np.uint64, count=len(values))
+
+
+def _filter_of_pairs(pairs: DataFrame) -> np.ndarray:
+    """A filter that holds every word of ``pairs`` and every pair of entity and word."""
+    keys = pairs.select(F.explode(F.expr("array(xxhash64(word), xxhash64(word) ^ xxhash64(entity))")).alias("h"))
+    return bit_filter.as_array(bit_filter.filter_of(keys, "h"), bit_filter.DEFAULT_BITS)
+
+
+def _held_pairs(words: list[str], entities: Collection[str], held: np.ndarray) -> list[tuple[str, str]]:
+    """What the filter may hold of a text: its words, as pairs with the entity "", and its pairs of entity and word."""
+    hashes = _hash(words)
+    known = np.flatnonzero(bit_filter.holds(held, hashes))
+    hashes = hashes[known]
+    found = [("", words[i]) for i in known.tolist()]
+    for entity, own in zip(entities, _hash(entities)) if len(known) else ():
+        found += [(entity, words[i]) for i in known[bit_filter.holds(held, hashes ^ own)].tolist()]
+    return found
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 6,
-                       generalise_from: float = 0.8) -> DataFrame:
+                       generalise_from: float = 0.8, elsewhere_from: float = 0.95) -> DataFrame:
     """One row per input row: id, text_hash and ``spans`` (kind, start, end, disclosure).
 
-    Pattern spans have disclosure 1. A word within ``width`` words of a value gets a ``term`` span
-    when it discloses at least ``generalise_from`` of it, however rare the value is. Documents without a
-    protected value get no spans. A null text counts as empty.
+    Pattern spans have disclosure 1. A word that stands within ``width`` words of a value somewhere is
+    weighed against it, however rare the value is. If it discloses at least ``generalise_from`` of the value, every place of the
+    word in every text with the value gets a ``term`` span; from ``elsewhere_from`` on, so does every place
+    in texts without the value. A null text counts as empty.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
     id_type = docs.schema[id_col].dataType.simpleString()
+    context = docs.sparkSession.sparkContext
 
     def find(ids: list, texts: list, hashes: list) -> dict:
         found = [pattern_spans(text or "") for text in texts]
         return {"id": ids, "text_hash": hashes, "base": [[dict(zip(("kind", "start", "end"), s)) for s in spans] for spans in found],
-                "near": [[{"entity": e, "words": [dict(zip(("word", "start", "end"), w)) for w in words]}
-                          for e, words in _contexts(text or "", spans, width)] for text, spans in zip(texts, found)]}
+                "near": [[{"entity": e, "words": list(words)} for e, words in _beside(text or "", spans, width).items()]
+                         for text, spans in zip(texts, found)]}
 
-    word = "struct<word: string, start: int, end: int>"
     base = stored(map_columns(rows, find, f"id {id_type}, text_hash long, base array<{SPAN}>, "
-                              f"near array<struct<entity: string, words: array<{word}>>>"), "personal-data")
-
-    near = base.where("size(near) > 0").select("id", "text_hash", F.explode("near").alias("n")).select("id", "text_hash", "n.*")
-    of_entity = near.select("entity", "text_hash").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    together = near.select("entity", "text_hash", F.explode("words.word").alias("word")).distinct().groupBy("entity", "word").agg(
-        F.count(F.lit(1)).alias("n_both"))
-    together = stored(together.join(of_entity, "entity"), "co-occurrence")
-
-    # In how many documents of the whole corpus each of these words occurs.
-    bits = bit_filter.DEFAULT_BITS
-    wanted = docs.sparkSession.sparkContext.broadcast(
-        bit_filter.as_array(bit_filter.filter_of(together.select(F.xxhash64("word").alias("h")), "h", bits), bits))
-
-    def words_of(texts: list) -> dict:
-        if not wanted.value.any():
-            return {"word": [], "n": []}
-        count: Counter[str] = Counter()
+                              "near array<struct<entity: string, words: array<string>>>"), "personal-data")
+    beside = stored(base.select(F.explode("near").alias("n")).select("n.entity", F.explode("n.words").alias("word")).distinct(), "co-occurrence")
+    wanted = context.broadcast(_filter_of_pairs(beside))
+
+    # In how many texts each of these words, each value, and both together occur. An empty name stands for any.
+    def count(texts: list) -> dict:
+        counts = Counter({("", ""): len(texts)})
         for text in texts:
-            words = list({m.lower() for m in WORD.findall(text or "")})
-            hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), dtype=np.uint64, count=len(words))
-            count.update(words[i] for i in np.flatnonzero(bit_filter.holds(wanted.value, hashes)))
-        return {"word": list(count), "n": list(count.values())}
-
-    of_word = map_columns(rows.select("text"), words_of, "word string, n long", rows=10_000).groupBy("word").agg(F.sum("n").alias("n_word"))
-    n_docs = base.agg(F.count(F.lit(1)).alias("n_docs"))
-    disclosure = F.expr("ln(n_both * n_docs / (n_entity * (greatest(n_word, n_both) + 1))) / ln(greatest(n_docs / n_entity, 1.000001D))")
-    risky = together.join(of_word, "word").crossJoin(F.broadcast(n_docs)).withColumn("disclosure", F.least(disclosure, F.lit(1.0))).where(
-        F.col("disclosure") >= generalise_from).select("entity", "word", "disclosure")
-
-    terms = near.select("id", "text_hash", "entity", F.explode("words").alias("w")).select("id", "text_hash", "entity", "w.*").join(
-        risky, ["entity", "word"]).groupBy("id", "text_hash", "start", "end").agg(F.max("disclosure").alias("disclosure")).groupBy(
-        F.col("id").alias("term_id"), F.col("text_hash").alias("term_hash")).agg(F.sort_array(F.collect_list(F.struct(
-            F.lit("term").alias("kind"), "start", "end", "disclosure"))).alias("terms"))
+            spans = pattern_spans(text or "")
+            entities = {_entity(text, *s) for s in spans}
+            words = list({w for w, *_ in _words(text, spans)} if spans else {w.lower() for w in WORD.findall(text or "")})
+            counts.update((e, "") for e in entities)
+            counts.update(_held_pairs(words, entities, wanted.value))
+        return {"entity": [e for e, _ in counts], "word": [w for _, w in counts], "n": list(counts.values())}
+
+    counts = stored(map_columns(rows.select("text"), count, "entity string, word string, n long", rows=10_000).groupBy(
+        "entity", "word").agg(F.sum("n").alias("n")), "text-counts")
+    n_docs = counts.where("entity = '' AND word = ''").select(F.col("n").alias("n_docs"))
+    of_word = counts.where("entity = '' AND word != ''").select("word", F.col("n").alias("n_word"))
+    of_entity = counts.where("entity != '' AND word = ''").select("entity", F.col("n").alias("n_entity"))
+    together = counts.where("entity != '' AND word != ''").withColumnRenamed("n", "n_both").join(beside, ["entity", "word"], "left_semi")
+    disclosure = F.expr("ln(n_both * n_docs / (n_entity * (n_word + 1))) / ln(greatest(n_docs / n_entity, 1.000001D))")
+    risky = stored(together.join(of_word, "word").join(of_entity, "entity").crossJoin(F.broadcast(n_docs)).withColumn(
+        "disclosure", disclosure).where(F.col("disclosure") >= generalise_from).select("entity", "word", "disclosure"), "disclosing-terms")
+    disclosing = context.broadcast(_filter_of_pairs(risky))
+
+    def places(ids: list, texts: list, hashes: list) -> dict:
+        out = {c: [] for c in ("id", "text_hash", "entity", "word", "places")}
+        for i, text, text_hash in zip(ids, texts, hashes):
+            words = list({w.lower() for w in WORD.findall(text or "")})
+            if not bit_filter.holds(disclosing.value, _hash(words)).any():
+                continue
+            spans, own = pattern_spans(text), {}
+            for word, start, end in _words(text, spans):
+                own.setdefault(word, []).append({"start": start, "end": end})
+            for entity, word in _held_pairs(list(own), {_entity(text, *s) for s in spans}, disclosing.value):
+                for c, value in zip(out, (i, text_hash, entity, word, own[word])):
+                    out[c].append(value)
+        return out
+
+    anywhere = risky.where(F.col("disclosure") >= elsewhere_from).groupBy("word").agg(F.max("disclosure").alias("disclosure"))
+    risky = risky.unionByName(anywhere.withColumn("entity", F.lit("")))
+    terms = map_columns(rows.select("id", "text", "text_hash"), places, f"id {id_type}, text_hash long, entity string, word string, "
+                        "places array<struct<start: int, end: int>>").join(risky, ["entity", "word"])
+    terms = terms.groupBy("id", "text_hash", "word").agg(F.max("disclosure").alias("disclosure"), F.first("places").alias("places")).groupBy(
+        F.col("id").alias("term_id"), F.col("text_hash").alias("term_hash")).agg(F.sort_array(F.flatten(F.collect_list(F.expr(
+            "transform(places, p -> struct('term' AS kind, p.start, p.end, disclosure))")))).alias("terms"))
     same = F.col("id").eqNullSafe(F.col("term_id")) & (F.col("text_hash") == F.col("term_hash"))
     spans = F.expr("concat(transform(base, s -> struct(s.kind, s.start, s.end, 1.0D AS disclosure)), "
                    "coalesce(terms, CAST(array() AS array<struct<kind: string, start: int, end: int, disclosure: double>>)))")

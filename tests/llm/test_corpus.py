@@ -99,6 +99,16 @@ def test_a_name_beside_a_value_that_occurs_once_is_found(spark):
     assert not any(found[100 + i] for i in range(200))
 
 
+def test_a_disclosing_name_is_replaced_in_the_whole_text_and_elsewhere(spark):
+    # A made-up person, named beside the address, far from it, and in a text without it.
+    filler = "office river cloud garden winter lamp " * 5
+    rows = [(i, f"Zorblatt {filler} Zorblatt kim@example.org {filler} zorblatt") for i in range(12)]
+    rows += [(50, f"{filler} Zorblatt {filler}")] + [(100 + i, f"{filler} number{i}") for i in range(1000)]
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any("zorblatt" in text.lower() for text in clean.values())
+    assert all(clean[i] == text for i, text in rows if i >= 100)
+
+
 def test_shards_are_equal_gapless_and_reproducible(docs, empty):
     places = lambda df: {r.doc_id: (r.shard, r.slot) for r in sharding.shard_rows(df, 7, ["doc_id"]).collect()}
     got = places(docs)
