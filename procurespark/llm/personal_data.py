@@ -127,7 +127,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Pattern spans have disclosure 1. A word that stands within ``width`` words of a value somewhere is
     weighed against it, however rare the value is. If it discloses at least ``generalise_from`` of the value, every place of the
     word in every text with the value gets a ``term`` span; from ``elsewhere_from`` on, so does every place
-    in texts without the value. A null text counts as empty.
+    in texts without the value. Copies of a text count once. A null text counts as empty.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -144,6 +144,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     beside = stored(base.select(F.explode("near").alias("n")).select("n.entity", F.explode("n.words").alias("word")).distinct(), "co-occurrence")
     wanted = context.broadcast(_filter_of_pairs(beside))
 
+    # Copies of a text count once. Only texts that may have copies shuffle.
+    marked = bit_filter.with_possible(rows.select("text", "text_hash"), F.col("text_hash"),
+                                      bit_filter.repeated_filter_of(base, "text_hash"), "repeated")
+    distinct = marked.where("NOT repeated").unionByName(marked.where("repeated").dropDuplicates(["text_hash"])).select("text")
+
     # In how many texts each of these words, each value, and both together occur. An empty name stands for any.
     def count(texts: list) -> dict:
         counts = Counter({("", ""): len(texts)})
@@ -155,7 +160,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             counts.update(_held_pairs(words, entities, wanted.value))
         return {"entity": [e for e, _ in counts], "word": [w for _, w in counts], "n": list(counts.values())}
 
-    counts = stored(map_columns(rows.select("text"), count, "entity string, word string, n long", rows=10_000).groupBy(
+    counts = stored(map_columns(distinct, count, "entity string, word string, n long", rows=10_000).groupBy(
         "entity", "word").agg(F.sum("n").alias("n")), "text-counts")
     n_docs = counts.where("entity = '' AND word = ''").select(F.col("n").alias("n_docs"))
     of_word = counts.where("entity = '' AND word != ''").select("word", F.col("n").alias("n_word"))

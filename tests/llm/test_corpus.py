@@ -102,13 +102,23 @@ def test_a_name_beside_a_value_that_occurs_once_is_found(spark):
 def test_a_disclosing_name_is_replaced_in_the_whole_text_and_elsewhere(spark):
     # A made-up person, named beside the address, far from it, and in a text without it.
     filler = "office river cloud garden winter lamp " * 5
-    rows = [(i, f"Zorblatt {filler} Zorblatt kim@example.org {filler} zorblatt") for i in range(12)]
+    rows = [(i, f"Zorblatt {filler} Zorblatt kim@example.org {filler} zorblatt day{i}") for i in range(12)]
     rows += [(50, f"{filler} Zorblatt {filler}")] + [(100 + i, f"{filler} number{i}") for i in range(1000)]
     clean = {r.doc_id: r.text for r in personal_data.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert not any("zorblatt" in text.lower() for text in clean.values())
     assert all(clean[i] == text for i, text in rows if i >= 100)
 
 
+def test_copies_of_a_text_do_not_hide_a_disclosing_name(spark):
+    # A made-up person with one address; a text that names only the person has many copies.
+    filler = "office river cloud garden winter lamp"
+    rows = [(i, f"{filler} number{i} {filler} Zorblatt kim@example.org {filler}") for i in range(8)]
+    rows += [(1000 + i, f"{filler} Zorblatt {filler}") for i in range(500)] + [(2000 + i, f"{filler} number{i}") for i in range(500)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 8").collect()
+    text = dict(rows)
+    assert all("Zorblatt" in {text[r.doc_id][s.start:s.end] for s in r.spans} for r in found)
+
+
 def test_shards_are_equal_gapless_and_reproducible(docs, empty):
     places = lambda df: {r.doc_id: (r.shard, r.slot) for r in sharding.shard_rows(df, 7, ["doc_id"]).collect()}
     got = places(docs)
