@@ -215,6 +215,12 @@ def test_language_on_held_out_texts(spark, empty):
     odd = spark.createDataFrame([(None,), ("",), ("12 34 !",), ("汉字汉字汉字汉字",)], "text string")
     assert [(r.lang_pred == "und", r.rejected) for r in language.identify(odd, model).collect()] == [(True, True)] * 3 + [(False, True)]
     assert language.drop_unknown(odd, model).count() == 0 and language.drop_unknown(held, model).columns == held.columns
+    # A language that was not learned is rejected, short clean texts are not.
+    polish = "dom oraz jest pod wodą chleb który tutaj gdzie przez rzekę szczęście".split()
+    others = spark.createDataFrame([(" ".join(rng.choices(polish, k=k)),) for k in range(8, 60)], "text string")
+    assert language.drop_unknown(others, model).count() == 0
+    short = spark.createDataFrame([(" ".join(rng.choices(own, k=k)),) for own in words.values() for k in (2, 3, 4) for _ in range(5)], "text string")
+    assert language.drop_unknown(short, model).count() == 45
     nothing = language.fit(empty.withColumn("lang", F.lit("en")))
     assert language.identify(odd, nothing).where("lang_pred = 'und' AND score = 0").count() == 4
 
