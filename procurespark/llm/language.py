@@ -104,15 +104,17 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sam
 
     ``sample_per_language`` bounds the expected number of texts taken per
     language; they are chosen by a hash of the text, so the same rows give the same
-    model. Rows without text or language are left out. All but ``rejected_share`` of the
+    model. Copies of a text count once. Rows without text or language are left out. All but ``rejected_share`` of the
     sample's texts and pieces of a size are within the rejection bound.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
+    sizes = {r.lang: r.n for r in rows.select("lang", "text_hash").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return LanguageModel([], np.zeros((0, SIZE), dtype=np.float32), np.ones(SIZE, dtype=np.float32), NOTHING_REJECTED)
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_per_language / n))))
-    chosen = stored(rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)), "language-sample")
+    chosen = rows.where(F.pmod("text_hash", F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    chosen = stored(chosen.dropDuplicates(["lang", "text_hash"]).select("text", "lang"), "language-sample")
 
     def counts(texts: list[str], langs: list[str]) -> dict:
         found = [(lang, c) for lang, c in zip(langs, map(trigram_counts, texts)) if c is not None]

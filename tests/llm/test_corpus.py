@@ -215,6 +215,8 @@ def test_language_on_held_out_texts(spark, empty):
     odd = spark.createDataFrame([(None,), ("",), ("12 34 !",), ("汉字汉字汉字汉字",)], "text string")
     assert [(r.lang_pred == "und", r.rejected) for r in language.identify(odd, model).collect()] == [(True, True)] * 3 + [(False, True)]
     assert language.drop_unknown(odd, model).count() == 0 and language.drop_unknown(held, model).columns == held.columns
+    many = language.fit(spark.createDataFrame(rows[::2] + [rows[0]] * 3000, "lang string, text string"))
+    assert np.allclose(many.centroids, model.centroids, atol=1e-4)
     # A language that was not learned is rejected, short clean texts are not.
     polish = "dom oraz jest pod wodą chleb który tutaj gdzie przez rzekę szczęście".split()
     others = spark.createDataFrame([(" ".join(rng.choices(polish, k=k)),) for k in range(8, 60)], "text string")
