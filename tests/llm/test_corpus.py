@@ -326,6 +326,22 @@ def test_runs_that_pages_of_a_host_share_are_removed(spark):
     assert got[10] == banner and got[11] == got[12] == "" and all(got[20 + i] == f"{banner} {own[0]}" for i in range(4))
 
 
+def test_articles_at_several_addresses_and_common_phrases_stay(spark):
+    rng = random.Random(6)
+    footer = "All prices include tax and shipping is free above twenty"
+    phrase = "as the old saying goes a stone in the river never sleeps"
+    article = sentence(rng, 60)
+    texts = {i: sentence(rng, 30) + (f" {phrase} " if i < 4 else " ") + sentence(rng, 30) for i in range(120)}
+    page = lambda i, text: f"<div>menu {i} {sentence(rng, 9)}</div><div>{text}</div><div>{footer}</div>"
+    rows = [(i, "http://big.example/", page(i, text)) for i, text in texts.items()]
+    rows += [(200 + i, "http://big.example/copy", page(200 + i, article)) for i in range(9)]
+    rows += [(300 + i, "http://small.example/copy", page(300 + i, article)) for i in range(3)]
+    rows += [(310 + i, "http://small.example/", page(310 + i, sentence(rng, 50))) for i in range(5)]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(" ".join(text.split()) in got[i] for i, text in texts.items())
+    assert all(article in got[i] for i in got if 200 <= i < 310) and not any(footer in text for text in got.values())
+
+
 def test_pipeline_runs_over_odd_rows(spark, docs, empty):
     import corpus_pipeline
 
