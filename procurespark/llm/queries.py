@@ -81,7 +81,7 @@ def document_subwords(spark: SparkSession, tables_dir: str) -> DataFrame:
     coded = subword_spans.encode(_table(spark, tables_dir, "documents"), _vocabulary("piece_bpe_32k.model"))
     digest = lambda c: F.sha2(F.array_join(F.col(c).cast("array<string>"), ",").cast("binary"), 256)
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest("ids").alias("ids_sha256"),
-                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), digest("starts").alias("starts_sha256"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

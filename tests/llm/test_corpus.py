@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import uuid
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 import plain
 from procurespark.llm import (bit_filter, components, exact_duplicates, language, main_text, near_duplicates, packing, personal_data,
-                              quality, sharding, subword_spans, training_order)
+                              quality, queries, sharding, subword_spans, training_order)
 from procurespark.session import run_folder
 from pyspark.sql import functions as F
 
@@ -254,6 +255,14 @@ def test_subword_spans_cover_the_text_and_ids_are_the_library_s(docs):
             assert all(p in (s, b" " + s) or p.startswith(b"<0x") for p, s in zip(pieces, spans))
 
 
+def test_subword_job_returns_a_digest_of_the_byte_spans(spark, docs):
+    folder = run_folder(spark, "subword-docs")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    coded = subword_spans.encode(docs, os.path.join(VOCABULARIES, "piece_bpe_32k.model")).collect()
+    expected = {r.doc_id: hashlib.sha256(",".join(map(str, r.starts)).encode()).hexdigest() for r in coded}
+    assert {r.doc_id: r.starts_sha256 for r in queries.document_subwords(spark, folder).collect()} == expected
+
+
 def test_longest_prefix_in_a_compiled_character_map():
     rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc")
     own = subword_spans.SpanEncoder.__new__(subword_spans.SpanEncoder)
