@@ -351,6 +351,14 @@ def test_articles_at_several_addresses_and_common_phrases_stay(spark):
     assert all(article in got[i] for i in got if 200 <= i < 310) and not any(footer in text for text in got.values())
 
 
+def test_pipeline_limits_the_documents_of_a_sequence(spark):
+    import corpus_pipeline
+
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.lit("stone").alias("text"))
+    sizes = [r["count"] for r in corpus_pipeline.pack_sequences(spark, docs, "").groupBy("sequence_id").count().collect()]
+    assert sum(sizes) == 200 and max(sizes) == 64
+
+
 def test_pipeline_runs_over_odd_rows(spark, docs, empty):
     import corpus_pipeline
 
