@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,6 +47,26 @@ def map_columns(df: DataFrame, function: Callable[..., dict], schema: str, rows:
     return df.mapInArrow(run, fields)
 
 
+def stream_rows(df: DataFrame, function: Callable[[Iterator[dict]], Iterator[tuple]], schema: str, rows: int = 256) -> DataFrame:
+    """Pass the rows of each partition, in order and one by one, to ``function``, which yields rows of ``schema``.
+
+    The function sees a whole partition as one iterator, so it can follow groups of any
+    length while it holds a single row.
+    """
+    fields: StructType = _parse_datatype_string(schema)
+    arrow = to_arrow_schema(fields)
+    bound_batches(df)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source = (row for batch in batches for start in range(0, batch.num_rows, rows) for row in batch.slice(start, rows).to_pylist())
+        results = function(source)
+        while out := list(islice(results, rows)):
+            yield pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*out), arrow)], schema=arrow)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, fields)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder in the shared working folder and read it back.
 
