@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procurespark.llm import (exact_duplicates, language, main_text, near_duplicates, packing, personal_data, quality, sharding,
-                              subword_spans, training_order)
+from procurespark.llm import (exact_duplicates, language, main_text, near_duplicates, packing, passages, personal_data, quality,
+                              sharding, subword_spans, training_order)
 from procurespark.session import run_folder
 from procurespark.sources.raw import table_path
 
@@ -101,3 +101,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     base_failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
     return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"),
                        (F.col("kept") & ~base_failed).alias("kept"), "failed")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document, how many of them repeat a passage of an earlier document, and a digest of the others."""
+    return passages.remove_repeated_passages(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
