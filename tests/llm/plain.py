@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import heapq
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -89,3 +90,67 @@ def first_fit_decreasing(lengths: list[int], capacity: int) -> int:
         else:
             room[k] -= n
     return len(room)
+
+
+def kept_words(docs: list[tuple[int, str | None]], least: int) -> dict[int, tuple[int, int, str]]:
+    """Number of words, of removed words, and the kept text: all windows of all texts are listed."""
+    words = {i: (text or "").encode().split() for i, text in docs}
+    first: dict[tuple, int] = {}
+    for i in sorted(words):
+        for k in range(len(words[i]) - least + 1):
+            first.setdefault(tuple(words[i][k:k + least]), i)
+    out = {}
+    for i, own in words.items():
+        gone: set[int] = set()
+        for k in range(len(own) - least + 1):
+            if first[tuple(own[k:k + least])] < i:
+                gone.update(range(k, k + least))
+        out[i] = (len(own), len(gone), b" ".join(w for k, w in enumerate(own) if k not in gone).decode())
+    return out
+
+
+def sha(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def row_digest(values: list) -> str:
+    return sha("".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in values))
+
+
+def tree(nodes: list[str], fan: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root over the nodes, and for each node its siblings (before, after) on every level."""
+    paths: list[list[tuple[str, str]]] = [[] for _ in nodes]
+    at = list(range(len(nodes)))
+    while len(nodes) > 1:
+        for path, k in zip(paths, at):
+            start = k - k % fan
+            path.append(("".join(nodes[start:k]), "".join(nodes[k + 1:start + fan])))
+        nodes, at = [sha("".join(nodes[i:i + fan])) for i in range(0, len(nodes), fan)], [k // fan for k in at]
+    return nodes[0], paths
+
+
+def repaired(turns: list[tuple[str, str]]) -> tuple[list[str | None], int, str, list[tuple[str, str]]]:
+    """Faults, least cost, first audit in ASCII order and the repaired turns: every way to edit is tried, cheapest first."""
+    faults: list[str | None] = []
+    for k, (role, text) in enumerate(turns):
+        signs = re.findall(r"[^\x20\x09-\x0D]", text)
+        faults.append("blank" if not signs else "duplicate" if (role, text) in turns[:k] else "truncated" if signs[-1] not in ".!?" else None)
+    due = {"": "user", "s": "user", "u": "assistant", "a": "user"}
+    heap, done = [(0, "", 0, "", ())], set()
+    while True:
+        cost, audit, k, last, out = heapq.heappop(heap)
+        if (k, last) in done:
+            continue
+        done.add((k, last))
+        if k == len(turns) and last in ("", "a"):
+            return faults, cost, audit, list(out)
+        role = due[last]
+        heapq.heappush(heap, (cost + 2, audit + "I", k, role[0], (*out, (role, ""))))
+        if k < len(turns):
+            own, text = turns[k]
+            heapq.heappush(heap, (cost + 3, audit + "D", k + 1, last, out))
+            if faults[k] not in ("blank", "duplicate"):
+                extra = faults[k] == "truncated"
+                heapq.heappush(heap, (cost + 2 + extra, audit + "R", k + 1, role[0], (*out, (role, text))))
+                if own[:1] == role[0] or (own[:1] == "s" and last == ""):
+                    heapq.heappush(heap, (cost + extra, audit + "K", k + 1, own[0], (*out, (own, text))))
