@@ -18,7 +18,7 @@ matter here:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Prefix of the private keys given to null-key rows. Real keys are stripped
@@ -57,3 +57,24 @@ def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     the input size; broadcasting it is always safe.
     """
     return df.crossJoin(F.broadcast(one_row))
+
+
+def join_as_of(left: DataFrame, versions: DataFrame, key: str, day: str, since: str, spread_by: str) -> DataFrame:
+    """Each left row with the version of its key that was the newest on its ``day``; nulls where there was none yet.
+
+    ``versions`` has one row per key and ``since`` (a date). A version holds until the
+    next one starts. It is listed once for every month in which it holds, so both sides meet on key and
+    month: an order is compared with the few versions of its month, however long the history, and a key with
+    very many rows is spread over the months. Left rows with a null key or day match nothing.
+    """
+    month, start, until, end = "__month", "__since", "__until", "__end"
+    newest = left.agg(F.trunc(F.max(day), "MM").alias(end))
+    after = F.lead(start).over(Window.partitionBy(key).orderBy(start))
+    spans = attach_scalars(versions.withColumnRenamed(since, start).where(F.col(key).isNotNull()).withColumn(until, after), newest)
+    first, last = F.trunc(start, "MM"), F.coalesce(F.least(F.trunc(F.date_sub(until, 1), "MM"), end), end)
+    months = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))
+    spans = spans.withColumn(month, F.explode(months)).drop(end).withColumnRenamed(key, "__key")
+    rows = left.withColumns({"__left_key": spread_key(F.col(key), F.col(spread_by)), "__left_month": F.trunc(day, "MM")})
+    held = (F.col("__left_key") == F.col("__key")) & (F.col("__left_month") == F.col(month)) & (F.col(day) >= F.col(start)) & (
+        F.col(until).isNull() | (F.col(day) < F.col(until)))
+    return rows.join(spans, held, "left").drop("__left_key", "__left_month", "__key", month, start, until)

@@ -56,6 +56,21 @@ def spend_by_month(m: DataFrame) -> DataFrame:
     )
 
 
+def spend_cube(m: DataFrame) -> DataFrame:
+    """Spend by category, country and month with every subtotal and the grand total.
+
+    The flags ``All...`` mark the columns that a row sums over, and tell subtotals from groups whose value is
+    null. The master is reduced to one row per group and vendor before it is
+    spread over the eight groupings.
+    """
+    sides = {"Category": "AllCategories", "Country": "AllCountries", "Month": "AllMonths"}
+    per_vendor = m.groupBy("Category", "Country", F.trunc("PODate", "MM").alias("Month"), "VendorID").agg(
+        F.sum(F.col("TotalAmount").cast("decimal(18,2)")).alias("_s"), F.count(F.lit(1)).alias("_n"))
+    return per_vendor.cube(*sides).agg(
+        *((F.grouping(c) == 1).alias(flag) for c, flag in sides.items()), F.coalesce(F.sum("_s").cast("double"), F.lit(0.0)).alias("TotalSpend"),
+        F.sum("_n").alias("OrderRows"), F.count_distinct("VendorID").alias("Vendors"))
+
+
 def spend_band_summary(m: DataFrame) -> DataFrame:
     """Order rows and spend per spend band."""
     return (
@@ -132,3 +147,10 @@ FROM (SELECT VendorID, min(VendorName) AS VendorName, {money_sum0_sql('TotalAmou
       FROM master WHERE VendorID IS NOT NULL GROUP BY VendorID)
 QUALIFY Rank <= 10
 """
+
+SPEND_CUBE_SQL = f"""
+SELECT Category, Country, date_trunc('month', PODate)::DATE AS Month, grouping(Category) = 1 AS AllCategories,
+       grouping(Country) = 1 AS AllCountries, grouping(date_trunc('month', PODate)::DATE) = 1 AS AllMonths,
+       {money_sum0_sql('TotalAmount')} AS TotalSpend, count(*) AS OrderRows, count(DISTINCT VendorID) AS Vendors
+FROM master GROUP BY CUBE (Category, Country, date_trunc('month', PODate)::DATE)
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from procurespark.functions.ranking import largest_first
 from procurespark.operators import (
+    accruals,
     billing,
     changes,
     cleaning,
@@ -21,17 +22,19 @@ from procurespark.operators import (
     delivery,
     integrity,
     master as master_ops,
+    order_patterns,
     payables,
     payment,
     reports,
     spend,
     summary,
     trends,
+    vendor_history,
     vendors,
 )
 from procurespark.operators.disputes import classify_disputes, dispute_root_cause_summary as summarise_disputes
 from procurespark.plans.publish import publish_json_object, publish_parquet, published, read_published
-from procurespark.schemas import TABLES
+from procurespark.schemas import TABLES, VENDOR_LOADS
 from procurespark.session import run_folder
 from procurespark.sources.raw import read_all_raw, read_raw
 
@@ -133,6 +136,10 @@ def spend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spend.spend_by_month(master_table(spark, tables_dir)).orderBy("Year", "Month")
 
 
+def spend_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spend.spend_cube(master_table(spark, tables_dir))
+
+
 def spend_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spend.spend_band_summary(master_table(spark, tables_dir))
 
@@ -406,6 +413,38 @@ def vendor_portal_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_vendor_portal(spark, m, vendors.vendor_scorecard(m), run_folder(spark, "vendor-portal"))
 
 
+def publish_kpi_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the KPI tables in reading order, as CSV and with the headline row as JSON; returns all their lines."""
+    from procurespark.plans.exports import publish_kpi_tables as publish
+
+    folder, m = run_folder(spark, "kpi-tables"), stored_master(spark, tables_dir)
+    scorecard = published(vendors.vendor_scorecard(m), f"{folder}/scorecard")
+    return publish({
+        "spend_by_category": spend.spend_by_category(m),
+        "spend_by_department": spend.spend_by_department(m),
+        "vendor_scorecard": scorecard,
+        "delay_by_vendor": delivery.delay_by_vendor(m),
+        "cycle_time_by_category": cycle.cycle_time_by_category(m),
+        "vendor_risk_scores": vendors.vendor_risk_scores(m),
+        "spend_by_month": spend.spend_by_month(m),
+        "kpi_summary": summary.kpi_summary(m, scorecard),
+    }, f"{folder}/tables")
+
+
+def master_from_csv_extracts(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Publish the master table built from one folder of CSV files per raw table, and all damaged records apart for review."""
+    from functools import reduce
+
+    from procurespark.sources.extracts import read_extract
+
+    folder = run_folder(spark, "csv-master")
+    found = {name: read_extract(spark, f"{extracts_dir}/{name}", spec, f"{folder}/raw/{name}") for name, spec in TABLES.items()}
+    publish_parquet(reduce(DataFrame.unionByName, (damaged for _, damaged in found.values())), f"{folder}/damaged_records")
+    c = cleaning.clean_all({name: rows for name, (rows, _) in found.items()})
+    return published(master_ops.build_master(
+        c["vendor_master"], c["purchase_orders"], c["goods_receipts"], c["invoices"], c["payments"]), f"{folder}/master")
+
+
 def refresh_all_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     from procurespark.plans.refresh import refresh_all_outputs as refresh
 
@@ -461,3 +500,35 @@ def three_way_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def supplier_spend_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payables.supplier_spend_concentration(master_table(spark, tables_dir))
+
+
+def received_not_invoiced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value of goods received but not yet invoiced, per vendor and month end of 2022 to 2024."""
+    return accruals.received_not_invoiced(
+        *(_clean(spark, tables_dir, t) for t in ("purchase_orders", "goods_receipts", "invoices")), "2022-01-01", "2024-12-01")
+
+
+# Orders of a vendor over time, and the vendor master through time.
+
+def split_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_patterns.split_orders(_clean(spark, tables_dir, "purchase_orders"))
+
+
+def price_variance_by_material(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return order_patterns.price_variance_by_material(_clean(spark, tables_dir, "purchase_orders"))
+
+
+def _vendor_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.clean_table(read_raw(spark, tables_dir, "vendor_loads"), VENDOR_LOADS)
+
+
+def orders_with_vendor_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vendor_history.orders_with_vendor_as_of(_clean(spark, tables_dir, "purchase_orders"), _vendor_loads(spark, tables_dir))
+
+
+def vendor_master_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the change feed of the vendor master, and the orders whose master rows each change touches."""
+    folder, orders = run_folder(spark, "vendor-changes"), _clean(spark, tables_dir, "purchase_orders").select("VendorID", "POID")
+    feed = published(vendor_history.with_orders_touched(vendor_history.vendor_master_changes(_vendor_loads(spark, tables_dir)), orders), f"{folder}/feed")
+    publish_parquet(vendor_history.touched_orders(feed, orders), f"{folder}/touched_orders")
+    return feed

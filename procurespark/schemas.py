@@ -106,6 +106,17 @@ PO_CHANGES_RAW = struct(
     ("ExpectedDelivery", S), ("ChangedBy", S), ("ChangedAt", TS),
 )
 
+# Earlier whole extracts of the vendor master, one after the other.
+VENDOR_LOADS = TableSpec(
+    name="vendor_loads",
+    raw=struct(("LoadSeq", L), *((f.name, f.dataType) for f in VENDOR_MASTER.raw.fields), ("LoadedAt", TS)),
+    ids=VENDOR_MASTER.ids,
+    dates=VENDOR_MASTER.dates,
+    fill_zero=VENDOR_MASTER.fill_zero,
+    fill_unknown=VENDOR_MASTER.fill_unknown,
+    keep=("LoadSeq", "LoadedAt"),
+)
+
 TABLES: dict[str, TableSpec] = {
     t.name: t for t in (VENDOR_MASTER, PURCHASE_ORDERS, GOODS_RECEIPTS, INVOICES, PAYMENTS)
 }

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procurespark.schemas import PO_CHANGES_RAW, TABLES
+from procurespark.schemas import PO_CHANGES_RAW, TABLES, VENDOR_LOADS
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -18,7 +18,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema."""
-    schema = PO_CHANGES_RAW if name == "po_changes" else TABLES[name].raw
+    others = {"po_changes": PO_CHANGES_RAW, "vendor_loads": VENDOR_LOADS.raw}
+    schema = others[name] if name in others else TABLES[name].raw
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 

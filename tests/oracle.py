@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLE_NAMES = [
-    "vendor_master", "purchase_orders", "goods_receipts", "invoices", "payments", "po_changes",
+    "vendor_master", "purchase_orders", "goods_receipts", "invoices", "payments", "po_changes", "vendor_loads",
 ]
 
 
