@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from itertools import islice
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
@@ -25,6 +27,29 @@ def bound_batches(df: DataFrame) -> None:
         df.sparkSession.conf.set(BATCH_BYTES, "4m")
 
 
+_kept: dict = {}
+
+
+def kept_for_stage(key: object = None, make: Callable[[], object] = lambda: None) -> object:
+    """The result of ``make()``, which a worker keeps for the tasks of one stage and drops at the first task of another.
+
+    Workers outlive stages, so what one stage looked up or learned would otherwise
+    take memory from all later ones. Freed memory goes back to the system at once, where
+    the C library can do that.
+    """
+    stage = TaskContext.get().stageId()
+    if _kept.get("stage") != stage:
+        _kept.clear()
+        _kept["stage"] = stage
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+    if key not in _kept:
+        _kept[key] = make()
+    return _kept[key]
+
+
 def map_columns(df: DataFrame, function: Callable[..., dict], schema: str, rows: int = 512) -> DataFrame:
     """Apply ``function(*columns)`` to pieces of at most ``rows`` rows of ``df``.
 
@@ -37,6 +62,7 @@ def map_columns(df: DataFrame, function: Callable[..., dict], schema: str, rows:
     bound_batches(df)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept_for_stage()
         for batch in batches:
             for start in range(0, batch.num_rows, rows):
                 out = function(*(column.to_pylist() for column in batch.slice(start, rows).columns))
@@ -58,6 +84,7 @@ def stream_rows(df: DataFrame, function: Callable[[Iterator[dict]], Iterator[tup
     bound_batches(df)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept_for_stage()
         source = (row for batch in batches for start in range(0, batch.num_rows, rows) for row in batch.slice(start, rows).to_pylist())
         results = function(source)
         while out := list(islice(results, rows)):

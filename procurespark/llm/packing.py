@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from procurespark.llm.frames import map_columns, stored
+from procurespark.llm.frames import kept_for_stage, map_columns, stored
 from procurespark.llm.sharding import numbered
 
 WORDS_KEPT = 600_000
@@ -38,8 +37,8 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         known, pairs, new = self.known, [], {}
         for word in words:
-            # A comma or full stop after a letter encodes apart from the word.
-            part, sign = (word[:-1], word[-1]) if word[-1] in ",." and word[-2:-1].isalpha() else (word, "")
+            # A comma or full stop after a letter encodes apart from the word. A letter that gains a mark in lower case is left alone.
+            part, sign = (word[:-1], word[-1]) if word[-1] in ",." and word[-2:-1].lower().isalpha() else (word, "")
             pairs.append((word, part, sign))
             for p in (part, sign):
                 if p not in known:
@@ -63,7 +62,6 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-@lru_cache(maxsize=2)
 def encoder(tokenizer_file: str) -> WordEncoder:
     # The tasks already share the processor cores.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -81,7 +79,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens:
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def run(ids: list, texts: list) -> dict:
-        own, end = encoder(tokenizer_file), end_id.to_bytes(4, "little")
+        own, end = kept_for_stage(tokenizer_file, lambda: encoder(tokenizer_file)), end_id.to_bytes(4, "little")
         out = {c: [] for c in (id_col, "piece", "start", "length", "ids_crc32")}
         for doc, coded in zip(ids, own.encode([text or "" for text in texts])):
             coded += end

@@ -103,7 +103,7 @@ def write_in_training_order(docs: DataFrame, ranks_file: str, folder: str, lengt
         if made != planned.get(task, 0):
             raise RuntimeError("the documents came in other partitions than before; store the table first")
 
-    slot = lambda number: permuted(number, F.lit(total).cast("long"), key)
+    slot = lambda number: permuted(number, F.lit(max(total, 1)).cast("long"), key)
     shard = F.expr(f"slot div {per_shard}").alias("shard")
     shards = max(1, -(-total // per_shard))
     # Slots are divided evenly, so the shard number is the range; looking for bounds would encode all texts once more.

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import uuid
+from functools import cache
 
 import numpy as np
 import pytest
@@ -369,3 +370,24 @@ def test_pipeline_runs_over_odd_rows(spark, docs, empty):
             current = stage(spark, current, "")
             assert current.columns == start.columns
         assert corpus_pipeline.STAGES[-1][1](spark, current, "").count() >= current.count()
+
+
+def test_training_order_of_an_empty_table_is_empty(spark, empty):
+    folder = run_folder(spark, "training-shards")
+    placed = training_order.write_in_training_order(empty, os.path.join(VOCABULARIES, "byte_bpe_50k.tiktoken"), folder)
+    assert placed.count() == 0 and placed.columns == ["doc_id", "part", "slot", "shard", "offset", "n_tokens"]
+
+
+@cache
+def encoders():
+    file = os.path.join(VOCABULARIES, "word_bpe_49k.json")
+    return packing.encoder(file), Tokenizer.from_file(file)
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text(alphabet="aİIßΣσç.,<|> \n9", max_size=12), max_size=8))
+def test_word_by_word_encoding_equals_the_library(texts):
+    own, library = encoders()
+    texts = ["Σ: ALİ, geldi", "<| İ. ALİ.", *texts]
+    coded = [np.frombuffer(c, dtype="<u4").tolist() for c in own.encode(texts)]
+    assert coded == [library.encode(t, add_special_tokens=False).ids for t in texts]
