@@ -48,14 +48,16 @@ def _causes(note: Column) -> Column:
     return F.filter(F.array(*positions), lambda s: s["pos"].isNotNull())
 
 
-def classify_disputes(invoices: DataFrame, status: str = "Disputed") -> DataFrame:
+def classify_disputes(invoices: DataFrame, status: str = "Disputed", first_complaint: bool = False) -> DataFrame:
     """One row per disputed invoice id: primary root cause and all causes named in its note.
 
+    With ``first_complaint`` only the text up to the first semicolon counts.
     Of rows sharing an id the last loaded counts. Rows without an id are left out.
     """
     columns = ["VendorID", "POID", "InvoiceAmount", "TaxAmount", "InvoiceStatus", "DisputeNote"]
     rows = latest_by(invoices, "InvoiceID", "InvoiceAmount", columns).where(F.col("InvoiceStatus") == status)
-    found = rows.withColumn("_found", _causes(complaints(F.col("DisputeNote"))))
+    text = complaints(F.col("DisputeNote"))
+    found = rows.withColumn("_found", _causes(F.substring_index(text, ";", 1) if first_complaint else text))
     return found.select(
         "InvoiceID", "VendorID", "POID",
         F.when(F.coalesce(F.trim("DisputeNote"), F.lit("")) == "", F.lit(NO_NOTE))

@@ -6,7 +6,7 @@ are spread over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurespark.operators.billing import line_amount
@@ -69,8 +69,12 @@ def three_way_match(invoices: DataFrame, receipts: DataFrame, orders: DataFrame)
         "GRID", F.col("POID").alias("_receipt_order"), "ReceivedQuantity", F.lit(True).alias("_received"))
     price = latest_by(orders, "POID", "UnitPrice", ["UnitPrice"]).withColumn("_ordered", F.lit(True))
     rows = invoices.distinct()
-    # The first invoice of each receipt; later ones with another id bill it again.
-    first = rows.where(F.col("GRID").isNotNull()).groupBy("GRID").agg(F.min(F.struct("LoadedAt", "InvoiceID")).alias("_first"))
+    # The first two invoice ids that bill a receipt: a row bills it again if the first id other than its own came earlier.
+    bill = F.struct("LoadedAt", "InvoiceID")
+    earliest = rows.where(F.col("GRID").isNotNull()).groupBy("GRID", "InvoiceID").agg(F.min("LoadedAt").alias("LoadedAt"))
+    ranked = earliest.withColumn("_nth", F.row_number().over(Window.partitionBy("GRID").orderBy("LoadedAt", "InvoiceID"))).where("_nth <= 2")
+    first = ranked.groupBy("GRID").agg(*(F.max(F.when(F.col("_nth") == n, bill)).alias(name) for n, name in ((1, "_first"), (2, "_second"))))
+    other = F.when(F.col("_first.InvoiceID") != F.col("InvoiceID"), F.col("_first")).otherwise(F.col("_second"))
     x = rows.join(receipt, "GRID", "left").join(first, "GRID", "left").join(price, "POID", "left")
     expected = F.when(F.col("_received") & F.col("_ordered"), line_amount(F.col("ReceivedQuantity"), F.col("UnitPrice")))
     x = x.withColumn("ExpectedAmount", expected).withColumn(
@@ -79,7 +83,7 @@ def three_way_match(invoices: DataFrame, receipts: DataFrame, orders: DataFrame)
     result = (
         F.when(F.col("_received").isNull(), "No receipt").when(F.col("_ordered").isNull(), "No order")
         .when(~F.col("_receipt_order").eqNullSafe(F.col("POID")), "Other order")
-        .when(F.col("_first.InvoiceID") != F.col("InvoiceID"), "Billed twice")
+        .when(other < bill, "Billed twice")
         .when(F.col("AmountGap") != 0, "Amount differs").when(tax_gap > F.lit("0.01").cast("decimal(4,2)"), "Tax differs").otherwise("Matched")
     )
     return x.select("InvoiceID", "POID", "GRID", "VendorID", "InvoiceAmount", "ExpectedAmount", "AmountGap", result.alias("MatchResult"))
@@ -91,12 +95,13 @@ o AS (SELECT * FROM clean_purchase_orders WHERE POID IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY POID ORDER BY LoadedAt DESC, UnitPrice DESC) = 1),
 x AS (SELECT i.*, r.GRID AS g, r.POID AS rp, o.POID AS op,
              round_even(r.ReceivedQuantity::DECIMAL(20,0) * o.UnitPrice::DECIMAL(24,6), 2)::DOUBLE AS e,
-             first_value(i.InvoiceID) OVER (PARTITION BY i.GRID ORDER BY i.LoadedAt, i.InvoiceID) AS f
+             EXISTS (SELECT 1 FROM i j WHERE j.GRID = i.GRID AND j.InvoiceID <> i.InvoiceID
+                     AND (j.LoadedAt < i.LoadedAt OR (j.LoadedAt = i.LoadedAt AND j.InvoiceID < i.InvoiceID))) AS again
       FROM i LEFT JOIN r ON i.GRID = r.GRID LEFT JOIN o ON i.POID = o.POID)
 SELECT InvoiceID, POID, GRID, VendorID, InvoiceAmount, e AS ExpectedAmount,
        (InvoiceAmount::DECIMAL(18,2) - e::DECIMAL(18,2))::DOUBLE AS AmountGap,
        CASE WHEN g IS NULL THEN 'No receipt' WHEN op IS NULL THEN 'No order' WHEN rp IS DISTINCT FROM POID THEN 'Other order'
-            WHEN f <> InvoiceID THEN 'Billed twice' WHEN InvoiceAmount::DECIMAL(18,2) <> e::DECIMAL(18,2) THEN 'Amount differs'
+            WHEN again THEN 'Billed twice' WHEN InvoiceAmount::DECIMAL(18,2) <> e::DECIMAL(18,2) THEN 'Amount differs'
             WHEN abs(TaxAmount::DECIMAL(18,4) - InvoiceAmount::DECIMAL(18,2) * 0.18) > 0.01 THEN 'Tax differs'
             ELSE 'Matched' END AS MatchResult
 FROM x

@@ -139,11 +139,12 @@ def orders_with_scorecard(m: DataFrame, scorecard: DataFrame) -> DataFrame:
     """Each master row with its vendor's score and tier (null when the vendor has no scorecard row).
 
     The scorecard has one row per vendor key, so the join never adds rows.
-    Rows with a null key part cannot match and keep null scores.
+    Rows with a null key part cannot match; they stay out of the join, where they would all meet in one task.
     """
     rows = m.select("POID", *SCORECARD_KEYS, "TotalAmount")
-    joined = rows.join(scorecard_lookup(scorecard), on=SCORECARD_KEYS, how="left")
-    return joined.select("POID", "VendorID", "TotalAmount", "VendorScore", "PerformanceTier")
+    unknown = " OR ".join(f"{c} IS NULL" for c in SCORECARD_KEYS)
+    joined = rows.where(f"NOT ({unknown})").join(scorecard_lookup(scorecard), on=SCORECARD_KEYS, how="left")
+    return joined.unionByName(rows.where(unknown), allowMissingColumns=True).select("POID", "VendorID", "TotalAmount", "VendorScore", "PerformanceTier")
 
 
 def vendor_risk_scores(m: DataFrame, weights: tuple[float, ...] = RISK_WEIGHTS) -> DataFrame:

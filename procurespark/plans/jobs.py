@@ -480,7 +480,7 @@ def dispute_root_cause_classifier(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def dispute_root_cause_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summarise_disputes(classify_disputes(_clean(spark, tables_dir, "invoices")))
+    return summarise_disputes(classify_disputes(_clean(spark, tables_dir, "invoices"), first_complaint=True))
 
 
 # Payables and supplier spend.

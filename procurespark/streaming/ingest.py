@@ -70,8 +70,9 @@ def _read_batches(spark: SparkSession, sink: str, part: str, schema: str) -> Dat
 
 
 def row_key() -> Column:
-    """A digest of the whole row."""
-    return F.sha2(F.to_json(F.struct("*")), 256)
+    """A digest of the whole row, times to the microsecond."""
+    exact = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    return F.sha2(F.to_json(F.struct("*"), {"timestampFormat": exact, "timestampNTZFormat": exact}), 256)
 
 
 def load_day() -> Column:
