@@ -324,6 +324,36 @@ def test_main_text_by_markup():
     assert " ".join(t for k, t in main_text.blocks(page) if k == main_text.INSIDE) == "A & B onetwo three four <five> six seven &am"
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="layout with-sidebar"><nav>menu</nav><article><p>own text</p></article><div class="sidebar">more</div></div>',
+    '<form id="aspnetForm"><input><main>own text</main><div>login</div></form>', '<div class="content-with-sidebar"><p>own text</p></div>',
+    '<form id="aspnetForm"><div class="menu">menu</div><div>own text</div></form><p>x</p>',
+    '<div class="right-sidebar"><article>own text</article></div>', '<article>own <p class="share-price">text</p></article>',
+    '<article>own <div class="market-share">text</div><div class="share-buttons">post it</div></article>',
+    '<article>own text<section class="comments"><article class="comment">I agree, and at some length</article></section></article>',
+    '<div>own text</div><div class="comments"><article>agreed</article></div>'])
+def test_articles_in_odd_wrappers_keep_their_text(spark, page):
+    rows = spark.createDataFrame([(1, "http://odd.example/", page)], "page_id long, url string, html string")
+    assert main_text.extract_main_text(rows).first().text.removesuffix(" x") == "own text"
+
+
+def test_repetition_decides_on_parts_of_articles_with_a_doubtful_name(spark):
+    rng = random.Random(8)
+    own = {i: (sentence(rng, 20), sentence(rng, 12), sentence(rng, 5)) for i in range(8)}
+    page = lambda a, b, c: (f'<article><h1>News</h1><p>{a}</p><div class="share-today">Tell your friends</div><p class="share-price">{b}</p>'
+                            f"<p>All rights of this text remain with its author</p><p>{c}</p></article><footer>end</footer>")
+    rows = spark.createDataFrame([(i, "http://news.example/", page(*texts)) for i, texts in own.items()], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in main_text.extract_main_text(rows).collect()}
+    assert got == {i: f"News {a} {b} All rights of this text remain with its author {c}" for i, (a, b, c) in own.items()}
+
+
+def test_main_text_of_an_empty_table_and_of_clashing_columns(spark):
+    rows = spark.createDataFrame([(1, None, "<p>a b</p>"), (1, None, "<p>a b</p>"), (None, "x", None)], "page_id long, url string, html string")
+    assert main_text.extract_main_text(rows.limit(0)).count() == 0
+    odd = rows.select("*", *(F.array(F.lit(1)).alias(c) for c in ("host", "content", "main", "tokens", "text")))
+    assert sorted(r.text for r in main_text.extract_main_text(odd).collect()) == ["", "a b", "a b"]
+
+
 def test_runs_that_pages_of_a_host_share_are_removed(spark):
     rng = random.Random(4)
     banner, tail = "Welcome to the best shop for lamps in the whole wide world", "All prices include tax and shipping is free above twenty"
