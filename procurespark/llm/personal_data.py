@@ -1,13 +1,14 @@
 """Personal data: plain patterns, and terms that give a protected value away by how they occur with it.
 
 Values of four kinds (email, ip, card, phone) are found by their form. They are the
-protected entities. The words around them are then weighed over the whole corpus:
-pointwise mutual information between a value and a word, divided by the information
-content of the value, tells which part of the value's identity the word discloses
-(near 1: the word occurs with this value only). The estimate is smoothed by one further
-text that has the word without the value, so a value that occurs once is weighed like any other and
-more texts give more certainty. Words above a threshold are generalised
-to what kind of word they are, words above a higher one are removed.
+protected entities. The words around them are then weighed over the whole corpus. Who reads
+a word is left with ``-log2 p(value | word)`` bits of uncertainty about the value. The disclosure of the word is
+2 to the power of minus these bits: 1 if nothing is left to guess, 0.5 if one bit is. It depends on the texts
+that hold the word only, so the same texts give the same terms in a small corpus and a large one. The estimate is
+smoothed by half a text that has the word without the value, so a value that occurs once is weighed
+like any other and more texts give more certainty. A word must also tell something: its pointwise mutual
+information with the value has to reach one bit, which no word does for a value that most texts carry. Words above
+a threshold are generalised to what kind of word they are, words above a higher one are removed.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ NAME_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-WORD = re.compile(r"[^\W_]{3,}")
+WORD = re.compile(r"[^\W_]+")
 
 SPAN = "struct<kind: string, start: int, end: int>"
 
@@ -121,11 +122,11 @@ def _held_pairs(words: list[str], entities: Collection[str], held: np.ndarray) -
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 6,
-                       generalise_from: float = 0.8, elsewhere_from: float = 0.95) -> DataFrame:
+                       generalise_from: float = 0.5, elsewhere_from: float = 0.8) -> DataFrame:
     """One row per input row: id, text_hash and ``spans`` (kind, start, end, disclosure).
 
     Pattern spans have disclosure 1. A word that stands within ``width`` words of a value somewhere is
-    weighed against it, however rare the value is. If it discloses at least ``generalise_from`` of the value, every place of the
+    weighed against it, however rare the value is. From a disclosure of ``generalise_from`` on, every place of the
     word in every text with the value gets a ``term`` span; from ``elsewhere_from`` on, so does every place
     in texts without the value. Copies of a text count once. A null text counts as empty.
     """
@@ -166,9 +167,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     of_word = counts.where("entity = '' AND word != ''").select("word", F.col("n").alias("n_word"))
     of_entity = counts.where("entity != '' AND word = ''").select("entity", F.col("n").alias("n_entity"))
     together = counts.where("entity != '' AND word != ''").withColumnRenamed("n", "n_both").join(beside, ["entity", "word"], "left_semi")
-    disclosure = F.expr("ln(n_both * n_docs / (n_entity * (n_word + 1))) / ln(greatest(n_docs / n_entity, 1.000001D))")
+    disclosure = F.expr("n_both / (n_word + 0.5D)")
+    informative = F.expr("disclosure * n_docs >= 2 * n_entity")
     risky = stored(together.join(of_word, "word").join(of_entity, "entity").crossJoin(F.broadcast(n_docs)).withColumn(
-        "disclosure", disclosure).where(F.col("disclosure") >= generalise_from).select("entity", "word", "disclosure"), "disclosing-terms")
+        "disclosure", disclosure).where((F.col("disclosure") >= generalise_from) & informative).select("entity", "word", "disclosure"), "disclosing-terms")
     disclosing = context.broadcast(_filter_of_pairs(risky))
 
     def places(ids: list, texts: list, hashes: list) -> dict:
@@ -203,7 +205,7 @@ def shape(word: str) -> str:
     return "[NUMBER]" if word.isdigit() else "[NAME]" if word[:1].isupper() else "[WORD]"
 
 
-def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", remove_from: float = 0.95, **options) -> DataFrame:
+def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", remove_from: float = 0.8, **options) -> DataFrame:
     """The same rows and columns, with personal data replaced in the text.
 
     Pattern values become their kind, such as ``[EMAIL]``. Disclosing terms become their general class,

@@ -101,6 +101,19 @@ def test_a_name_beside_a_value_that_occurs_once_is_found(spark):
     assert not any(found[100 + i] for i in range(200))
 
 
+@pytest.mark.parametrize("others", [1_000, 100_000])
+def test_terms_do_not_depend_on_the_size_of_the_corpus(spark, others):
+    # Made-up people: Li is named beside an address once and twice far from it, Wu beside one address in two texts, Bo beside two addresses.
+    filler = "office river cloud garden winter lamp " * 4
+    rows = [(1, f"Li li@example.org {filler} Li"), (2, f"Wu office wu@example.org {filler}"), (3, f"{filler} Wu wu@example.org"),
+            (4, f"{filler} Bo one@example.org"), (5, f"{filler} Bo two@example.org"), (6, f"{filler} Wu")]
+    rest = spark.range(1000, 1000 + others).select(F.col("id").alias("doc_id"), F.concat(F.lit(filler), F.col("id")).alias("text"))
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string").unionByName(rest)).where("size(spans) > 0")
+    text = dict(rows)
+    got = {r.doc_id: [text[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "term"] for r in found.collect()}
+    assert got == {1: ["Li", "Li"], 2: ["Wu"], 3: ["Wu"], 4: [], 5: []}
+
+
 def test_a_disclosing_name_is_replaced_in_the_whole_text_and_elsewhere(spark):
     # A made-up person, named beside the address, far from it, and in a text without it.
     filler = "office river cloud garden winter lamp " * 5
