@@ -17,6 +17,7 @@ from procurespark.operators import (
     billing,
     changes,
     cleaning,
+    companies,
     cycle,
     delay_model,
     delivery,
@@ -33,6 +34,7 @@ from procurespark.operators import (
     vendors,
 )
 from procurespark.operators.disputes import classify_disputes, dispute_root_cause_summary as summarise_disputes
+from procurespark.plans.groups import linked_groups
 from procurespark.plans.publish import publish_json_object, publish_parquet, published, read_published
 from procurespark.schemas import TABLES, VENDOR_LOADS
 from procurespark.session import run_folder
@@ -532,3 +534,9 @@ def vendor_master_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = published(vendor_history.with_orders_touched(vendor_history.vendor_master_changes(_vendor_loads(spark, tables_dir)), orders), f"{folder}/feed")
     publish_parquet(vendor_history.touched_orders(feed, orders), f"{folder}/touched_orders")
     return feed
+
+
+def duplicate_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor ids that belong to one company, judged over every extract of the vendor master, with the orders of each."""
+    loads = cleaning.clean_table(read_raw(spark, tables_dir, "vendor_loads"), VENDOR_LOADS, unknown="")
+    return companies.duplicate_vendors(linked_groups(companies.alike_vendors(loads)), _clean(spark, tables_dir, "purchase_orders"))
