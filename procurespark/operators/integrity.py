@@ -47,36 +47,36 @@ def _flagged(tables: dict[str, DataFrame], link: tuple) -> DataFrame:
     return left_join_spread(rows, parents, "_k", spread_by=spread, right_key="_pk")
 
 
-def orphan_report(cleaned: dict[str, DataFrame], changes: DataFrame) -> DataFrame:
-    """Per link: child rows, null keys and non-null keys that match no parent key."""
+def checked_links(cleaned: dict[str, DataFrame], changes: DataFrame) -> DataFrame:
+    """One row per link and child row: ``LinkOrder`` and ``NullKey``, and for orphans ``Key`` and ``Row``, the child row as JSON.
+
+    Meant to be stored, so that each link is joined once for the counts and the orphans.
+    """
     tables = _tables(cleaned, changes)
     parts = []
     for i, link in enumerate(LINKS):
-        f = _flagged(tables, link)
-        parts.append(f.agg(
-            F.lit(i + 1).cast("int").alias("LinkOrder"),
-            F.lit(link[0]).alias("Link"),
-            F.count(F.lit(1)).alias("ChildRows"),
-            F.count_if(F.col("_k").isNull()).alias("NullKeys"),
-            F.count_if(F.col("_k").isNotNull() & F.col("_found").isNull()).alias("Orphans"),
-        ))
+        orphan = F.col("_k").isNotNull() & F.col("_found").isNull()
+        parts.append(_flagged(tables, link).select(
+            F.lit(i + 1).cast("int").alias("LinkOrder"), F.col("_k").isNull().alias("NullKey"), F.when(orphan, F.col("_k")).alias("Key"),
+            F.when(orphan, F.to_json(F.struct(*tables[link[1]].columns))).alias("Row")))
     return reduce(DataFrame.unionByName, parts)
 
 
-def orphan_rows(cleaned: dict[str, DataFrame], changes: DataFrame) -> DataFrame:
-    """Every orphan child row with its link name, key and the row as JSON, for quarantine."""
-    tables = _tables(cleaned, changes)
-    parts = []
-    for link in LINKS:
-        f = _flagged(tables, link)
-        cols = [c for c in tables[link[1]].columns]
-        parts.append(
-            f.where(F.col("_k").isNotNull() & F.col("_found").isNull()).select(
-                F.lit(link[0]).alias("Link"), F.col("_k").alias("Key"),
-                F.to_json(F.struct(*cols)).alias("Row"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+def _link_names(df: DataFrame) -> DataFrame:
+    return F.broadcast(df.sparkSession.createDataFrame([(i + 1, link[0]) for i, link in enumerate(LINKS)], "LinkOrder int, Link string"))
+
+
+def orphan_report(checked: DataFrame) -> DataFrame:
+    """Per link of ``checked_links``: child rows, null keys and non-null keys that match no parent key."""
+    counts = checked.groupBy("LinkOrder").agg(
+        F.count(F.lit(1)).alias("ChildRows"), F.count_if("NullKey").alias("NullKeys"), F.count("Key").alias("Orphans"))
+    number = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return _link_names(checked).join(counts, "LinkOrder", "left").select("LinkOrder", "Link", *map(number, ["ChildRows", "NullKeys", "Orphans"])).orderBy("LinkOrder")
+
+
+def orphan_rows(checked: DataFrame) -> DataFrame:
+    """Every orphan child row of ``checked_links`` with its link name, key and the row as JSON, for quarantine."""
+    return checked.where("Key IS NOT NULL").join(_link_names(checked), "LinkOrder").select("Link", "Key", "Row")
 
 
 def late_arrival_report(cleaned: dict[str, DataFrame], late_after_days: int = 7) -> DataFrame:

@@ -37,7 +37,7 @@ from procurespark.operators.disputes import classify_disputes, dispute_root_caus
 from procurespark.plans.groups import linked_groups
 from procurespark.plans.publish import publish_json_object, publish_parquet, published, read_published
 from procurespark.schemas import TABLES, VENDOR_LOADS
-from procurespark.session import run_folder
+from procurespark.session import run_folder, shared_root
 from procurespark.sources.raw import read_all_raw, read_raw
 
 # Slicer used by the sliced scorecard job.
@@ -391,9 +391,10 @@ def apply_po_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count broken links, and publish the orphan rows with their link for review."""
-    cleaned, feed = cleaned_tables(spark, tables_dir), read_raw(spark, tables_dir, "po_changes")
-    publish_parquet(integrity.orphan_rows(cleaned, feed), run_folder(spark, "orphans"))
-    return integrity.orphan_report(cleaned, feed)
+    folder = run_folder(spark, "orphans")
+    checked = published(integrity.checked_links(cleaned_tables(spark, tables_dir), read_raw(spark, tables_dir, "po_changes")), f"{folder}/checked")
+    publish_parquet(integrity.orphan_rows(checked), f"{folder}/quarantine")
+    return integrity.orphan_report(checked)
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -448,9 +449,10 @@ def master_from_csv_extracts(spark: SparkSession, extracts_dir: str) -> DataFram
 
 
 def refresh_all_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from procurespark.plans.refresh import refresh_all_outputs as refresh
+    """Publish every dataset. A run is named by the files of the raw tables: after a stop it goes on, and new files start a new run."""
+    from procurespark.plans.refresh import raw_files_digest, refresh_all_outputs as refresh
 
-    return refresh(spark, tables_dir, run_folder(spark, "refresh"))
+    return refresh(spark, tables_dir, f"{shared_root(spark)}/refresh-{raw_files_digest(spark, tables_dir)}")
 
 
 # Learned models and text classification.

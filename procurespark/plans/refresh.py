@@ -15,12 +15,13 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from procurespark.operators import cleaning, delay_model, delivery, payment, cycle, spend, summary, trends, vendors
 from procurespark.operators.master import build_master
 from procurespark.plans.publish import is_published, publish_json_object, publish_parquet, read_published
 from procurespark.schemas import TABLES
-from procurespark.sources.raw import read_raw
+from procurespark.sources.raw import read_raw, table_path
 
 CLEAN_DATASETS = [f"clean_{name}" for name in TABLES]
 
@@ -104,6 +105,13 @@ class Refresh:
         return self.spark.createDataFrame(counts, "Dataset string, Rows bigint")
 
 
+def raw_files_digest(spark: SparkSession, raw_dir: str) -> str:
+    """A short name for the present state of the raw tables, from the path, size and time of every file; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(raw_dir, name) for name in TABLES])
+    state = F.concat_ws(" ", F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")))
+    return files.select("path", "length", "modificationTime").agg(F.sha2(state, 256)).first()[0][:16]
+
+
 def refresh_all_outputs(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """Run (or resume) the whole job; returns one row per published dataset with its row count."""
     return Refresh(spark, raw_dir, out_dir).run()

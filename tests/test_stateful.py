@@ -9,15 +9,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from oracle import tables_dir
-from procurespark.operators import changes
+from procurespark.operators import changes, integrity
 from procurespark.operators.cleaning import clean_table
 from procurespark.operators.master import build_master
 from procurespark.plans import jobs
 from procurespark.plans.exports import export_master_csv, export_vendor_portal
 from procurespark.plans.incremental import BATCH_TABLES, IncrementalMaster
 from procurespark.plans.publish import read_published
-from procurespark.plans.refresh import refresh_all_outputs
-from procurespark.schemas import PAYMENTS, PURCHASE_ORDERS, TABLES
+from procurespark.plans.refresh import raw_files_digest, refresh_all_outputs
+from procurespark.schemas import PAYMENTS, PO_CHANGES_RAW, PURCHASE_ORDERS, TABLES
 from procurespark.session import run_folder
 from procurespark.sources.raw import read_raw
 from procurespark.streaming import ingest
@@ -124,6 +124,29 @@ def test_refresh_publishes_every_dataset_and_resumes(spark):
     assert len(summary.columns) == 13 and summary.count() == 1
 
 
+def test_a_refresh_run_is_named_by_the_files_of_the_raw_tables(spark):
+    folder = run_folder(spark, "raw-files")
+    for name in TABLES:
+        spark.range(1).write.parquet(f"{folder}/{name}.parquet")
+    before = raw_files_digest(spark, folder)
+    assert raw_files_digest(spark, folder) == before
+    spark.range(1).write.mode("append").parquet(f"{folder}/invoices.parquet")
+    assert raw_files_digest(spark, folder) != before
+
+
+def test_orphans_of_every_link_are_counted_and_set_aside(spark):
+    # Made-up rows: one order of an unknown vendor, one without a vendor, and no rows in the other tables.
+    full = {name: clean_table(spark.createDataFrame([], spec.raw), spec) for name, spec in TABLES.items()}
+    order = lambda poid, vendor: tuple({"POID": poid, "VendorID": vendor}.get(f.name) for f in PURCHASE_ORDERS.raw.fields)
+    full["purchase_orders"] = clean_table(spark.createDataFrame([order("1", "V9 "), order("2", None)], PURCHASE_ORDERS.raw), PURCHASE_ORDERS)
+    checked = integrity.checked_links(full, spark.createDataFrame([], PO_CHANGES_RAW))
+    assert [tuple(r) for r in integrity.orphan_report(checked).collect()] == [
+        (1, "order_vendor", 2, 1, 1), (2, "receipt_order", 0, 0, 0), (3, "invoice_order", 0, 0, 0), (4, "invoice_receipt", 0, 0, 0),
+        (5, "payment_invoice", 0, 0, 0), (6, "change_order", 0, 0, 0)]
+    found = integrity.orphan_rows(checked).collect()
+    assert [(r.Link, r.Key) for r in found] == [("order_vendor", "V9")] and '"POID":"1"' in found[0].Row
+
+
 def test_streams_keep_late_rows_and_write_each_payment_once(spark):
     # Made-up payments: one loaded five days before the rest of the stream, one id that returns eight days later.
     row = lambda i, day: (f"PAY{i}", f"I{i}", "V1", "2024-03-01", "2024-03-01", 10.0, 0.0, "ACH", "x", "Completed", "CC", day)
