@@ -47,17 +47,15 @@ def shared_root(spark: SparkSession) -> str:
     """The shared working folder: ``spark.checkpoint.dir``, or a private folder for a local session.
 
     The checkpoint directory of the context is set to it as well, so
-    ``DataFrame.checkpoint()`` writes there.
+    ``DataFrame.checkpoint()`` writes there. A running session does not accept the setting any more, so
+    there the context keeps the private folder for later calls.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-        root = tempfile.mkdtemp(prefix="procurespark-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    root, context = spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext
+    if not root and not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="procurespark-"))
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
