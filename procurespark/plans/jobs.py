@@ -26,6 +26,8 @@ from procurespark.operators import (
     order_patterns,
     payables,
     payment,
+    payment_run as payment_runs,
+    process_paths,
     reports,
     spend,
     summary,
@@ -35,7 +37,7 @@ from procurespark.operators import (
 )
 from procurespark.operators.disputes import classify_disputes, dispute_root_cause_summary as summarise_disputes
 from procurespark.plans.groups import linked_groups
-from procurespark.plans.publish import publish_json_object, publish_parquet, published, read_published
+from procurespark.plans.publish import is_published, publish_json_object, publish_parquet, published, read_published
 from procurespark.schemas import TABLES, VENDOR_LOADS
 from procurespark.session import run_folder, shared_root
 from procurespark.sources.raw import read_all_raw, read_raw
@@ -502,6 +504,34 @@ def three_way_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked
 
 
+def match_unlinked_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the invoice that each payment with an unknown invoice number settles; payments without one are also published apart."""
+    folder = run_folder(spark, "unlinked-payments")
+    found = published(payment_runs.match_unlinked_payments(*(_clean(spark, tables_dir, t) for t in ("invoices", "payments"))), f"{folder}/payments")
+    publish_parquet(found.where("MatchedInvoiceID IS NULL"), f"{folder}/review")
+    return found
+
+
+def payment_run(spark: SparkSession, tables_dir: str, run_day: str = "2024-12-31") -> DataFrame:
+    """Decide which open invoices to pay, and publish the payments per vendor, their invoices and the held invoices.
+
+    A run is named by its day and the raw files. Started again, it returns what is published already and
+    pays nothing twice. New raw files start a new run, which goes by the payments in them.
+    """
+    from procurespark.plans.refresh import raw_files_digest
+
+    folder = f"{shared_root(spark)}/payment-run-{run_day}-{raw_files_digest(spark, tables_dir)}"
+    if not is_published(spark, f"{folder}/decisions"):
+        tables = (_clean(spark, tables_dir, t) for t in ("purchase_orders", "goods_receipts", "invoices", "payments"))
+        publish_parquet(payment_runs.payment_run(*tables, run_day), f"{folder}/decisions")
+    decisions = read_published(spark, f"{folder}/decisions")
+    for name, rows in (("vendor_payments", payment_runs.vendor_payments(decisions)), ("paid_invoices", decisions.where("Decision = 'Pay'")),
+                       ("held_invoices", decisions.where("Decision <> 'Pay'"))):
+        if not is_published(spark, f"{folder}/{name}"):
+            publish_parquet(rows, f"{folder}/{name}")
+    return decisions
+
+
 def supplier_spend_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payables.supplier_spend_concentration(master_table(spark, tables_dir))
 
@@ -518,6 +548,12 @@ def split_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_patterns.split_orders(_clean(spark, tables_dir, "purchase_orders"))
 
 
+def order_process_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    c = {t: _clean(spark, tables_dir, t) for t in ("purchase_orders", "goods_receipts", "invoices", "payments")}
+    return largest_first(process_paths.order_process_paths(
+        c["purchase_orders"], read_raw(spark, tables_dir, "po_changes"), c["goods_receipts"], c["invoices"], c["payments"]), "Orders")
+
+
 def price_variance_by_material(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_patterns.price_variance_by_material(_clean(spark, tables_dir, "purchase_orders"))
 
