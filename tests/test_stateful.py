@@ -179,3 +179,24 @@ def test_incremental_master_takes_batches_in_any_order_and_follows_vendors(spark
         assert store.merge(batch_id, {n: third(t, batch_id - 1) for n, t in raw.items()}, known)
     whole = build_master(*(clean_table(t, TABLES[n]) for n, t in {"vendor_master": renamed, **raw}.items()))
     assert rows(store.table()) == rows(whole)
+
+
+def test_a_small_merge_reads_and_writes_one_part_however_many_came_before(spark):
+    src = tables_dir("sf0.001")
+    raw, vendors = {n: read_raw(spark, src, n) for n in BATCH_TABLES}, read_raw(spark, src, "vendor_master")
+    path = run_folder(spark, "inc-small")
+    store = IncrementalMaster(spark, path, parts=4, rows_per_part=50)
+    one = raw["purchase_orders"].agg(F.max("POID")).first()[0]
+    late = raw["purchase_orders"].where(F.col("POID") == one)
+    first = {**raw, "purchase_orders": raw["purchase_orders"].where(F.col("POID") != one)}
+    none = {n: t.limit(0) for n, t in raw.items()}
+    assert store.merge(1, first, vendors)
+    assert store.merge(2, {**none, "purchase_orders": late}, vendors)
+    assert store.merge(3, {**none, "purchase_orders": late}, vendors)
+    commits = store._commits()
+    # The parts outgrew their limit in the first merge, so later ones write halves of them.
+    assert [r.parts for r in commits] == [4, 8, 16]
+    for record in commits[1:]:
+        assert {n: len(p) for n, p in record.written.items() if p} == {"purchase_orders": 1, "master": 1}
+    assert len(store._versions(commits, "master", 16, {commits[-1].written["master"][0]})) == 1
+    assert rows(store.table()) == rows(build_master(*(clean_table(t, TABLES[n]) for n, t in {"vendor_master": vendors, **raw}.items())))
