@@ -60,6 +60,15 @@ def _committed(spark: SparkSession, sink: str) -> dict[int, str]:
     return chosen
 
 
+def new_batch_folder(sink: str, batch_id: int) -> str:
+    """A folder for one attempt to write a micro-batch."""
+    return f"{sink.rstrip('/')}/data/b{batch_id:09d}-{uuid.uuid4().hex}"
+
+
+def commit_batch(spark: SparkSession, sink: str, batch_id: int, folder: str) -> None:
+    spark.createDataFrame([(batch_id, folder)], COMMITS_SCHEMA).coalesce(1).write.mode("append").json(f"{sink.rstrip('/')}/_commits")
+
+
 def _read_batches(spark: SparkSession, sink: str, part: str, schema: str) -> DataFrame:
     """Union of one result of every committed batch."""
     folders = [f"{folder}/{part}" for folder in sorted(_committed(spark, sink).values())]
@@ -85,7 +94,7 @@ def _batch_writer(sink: str, key: Column, part: Column, results: dict[str, Calla
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         earlier = sorted(f for i, f in _committed(spark, sink).items() if i != batch_id)
-        folder = f"{sink.rstrip('/')}/data/b{batch_id:09d}-{uuid.uuid4().hex}"
+        folder = new_batch_folder(sink, batch_id)
         keyed = batch.withColumns({"_key": key, "_part": part}).dropDuplicates(["_key"])
         schema = keyed.schema
         if earlier:
@@ -100,7 +109,7 @@ def _batch_writer(sink: str, key: Column, part: Column, results: dict[str, Calla
         new = spark.read.schema(schema).parquet(f"{folder}/rows")
         for name, make in results.items():
             make(new.drop("_key", "_part"), folder).write.mode("errorifexists").parquet(f"{folder}/{name}")
-        spark.createDataFrame([(batch_id, folder)], COMMITS_SCHEMA).coalesce(1).write.mode("append").json(f"{sink.rstrip('/')}/_commits")
+        commit_batch(spark, sink, batch_id, folder)
     return write
 
 

@@ -47,3 +47,15 @@ def test_orders_match_receipts_for_any_batch_size_and_after_restarts(spark):
             "POID", "MatchStatus", F.date_format("FirstReceiptAt", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("FirstReceiptAt")).collect()]
         assert len(found) == len(EXPECTED)
         assert set(found) == {(o, s, t and t.ljust(26, "0") if t and "." in t else t and t + ".000000") for o, s, t in EXPECTED}
+
+
+def test_every_loaded_row_moves_the_clock_and_settled_orders_are_not_carried_on(spark):
+    root = run_folder(spark, "order-receipts")
+    # Made-up orders and receipts.
+    land(spark, PURCHASE_ORDERS, [("B", "2024-01-10", "2024-01-01 09:00:00", "Approved"), ("R", "2024-01-10", "2024-01-01 09:00:00", "Approved"),
+                                  ("C", "2024-01-10", "2024-06-01 09:00:00", "Draft")],
+         ["POID", "ExpectedDelivery", "LoadedAt", "POStatus"], f"{root}/orders")
+    land(spark, GOODS_RECEIPTS, [("R", "2024-01-05 00:00:00")], ["POID", "LoadedAt"], f"{root}/receipts")
+    start_order_receipt_match(spark, f"{root}/orders", f"{root}/receipts", f"{root}/out", f"{root}/state", None)
+    assert {(r.POID, r.MatchStatus) for r in matched_orders(spark, f"{root}/out").collect()} == {("B", "Overdue"), ("R", "Received")}
+    assert spark.read.option("recursiveFileLookup", "true").schema("ReceiptAt timestamp_ntz").parquet(f"{root}/out/data/*/receipts").isEmpty()
