@@ -99,13 +99,14 @@ def _batch_writer(sink: str, key: Column, part: Column, results: dict[str, Calla
         schema = keyed.schema
         if earlier:
             # Parts are load days or key hashes; the file scan reads the batch's own parts only.
-            parts = [r[0] for r in keyed.select("_part").distinct().collect()]
+            parts = [r[0] for r in batch.select(part.alias("_part")).distinct().collect()]
             stored = [spark.read.schema(schema).parquet(f"{f}/rows").where(F.col("_part").isin(parts)).select("_part", "_key") for f in earlier]
             seen = stored[0]
             for s in stored[1:]:
                 seen = seen.unionAll(s)
             keyed = keyed.join(seen, ["_part", "_key"], "left_anti")
-        keyed.select(*schema.names).write.mode("errorifexists").partitionBy("_part").parquet(f"{folder}/rows")
+        # Tasks that each hold whole parts write few files, however many tasks there are.
+        keyed.select(*schema.names).hint("rebalance", "_part").write.mode("errorifexists").partitionBy("_part").parquet(f"{folder}/rows")
         new = spark.read.schema(schema).parquet(f"{folder}/rows")
         for name, make in results.items():
             make(new.drop("_key", "_part"), folder).write.mode("errorifexists").parquet(f"{folder}/{name}")
