@@ -29,6 +29,7 @@ CATEGORICAL = ["Category", "Department", "PlantCode", "PaymentTerms", "Country",
 NUMERIC = ["LeadTimeDays", "Quantity", "UnitPrice", "TotalAmount", "Rating", "POMonth", "CreditLimit",
            "VendorHistLateRate", "VendorHistOrders", "CategoryHistLateRate", "VendorHistAvgDelay"]
 SMOOTHING = 20.0
+TRAINING_ROWS_PER_TASK = 250_000
 
 
 def order_features(m: DataFrame) -> DataFrame:
@@ -93,6 +94,15 @@ def _fill(df: DataFrame) -> DataFrame:
     return df.fillna({c: "Unknown" for c in CATEGORICAL}).fillna({c: 0.0 for c in NUMERIC if c != "LeadTimeDays"})
 
 
+def spread_over_tasks(rows: DataFrame, key: str, rows_per_task: int = TRAINING_ROWS_PER_TASK) -> DataFrame:
+    """Divide rows with distinct keys so that a task holds about ``rows_per_task`` at most; small tables stay as they are.
+
+    Trees keep their training rows unpacked, many times the size of the files, and read them again for every level.
+    """
+    tasks = -(-rows.count() // rows_per_task)
+    return rows.repartition(tasks, key) if rows.rdd.getNumPartitions() < tasks else rows
+
+
 def learned_delay_classifier(
     m: DataFrame, folder: str, cutoff: str = "2024-07-01", seed: int = 7
 ) -> tuple[DataFrame, PipelineModel, DataFrame]:
@@ -111,7 +121,7 @@ def learned_delay_classifier(
     scored_rows = published(_fill(_with_history(order_features(after).join(delivery_labels(after), "POID", "left"), *history)),
                             f"{folder}/scored-features")
     categories = max(train_x.agg(*[F.count_distinct(c) for c in CATEGORICAL]).first())
-    model = _pipeline(seed, categories).fit(train_x)
+    model = _pipeline(seed, categories).fit(spread_over_tasks(train_x, "POID"))
     model.save(f"{folder}/model")
     scored = model.transform(scored_rows).withColumn(
         "LateProbability", vector_to_array("probability")[1]

@@ -104,3 +104,12 @@ def test_every_order_from_the_cutoff_is_scored(spark):
         "PlantCode", F.concat(F.lit("P"), F.pmod(F.xxhash64("POID"), F.lit(100)).cast("string")))
     preds, _model, _scored = learning.learned_delay_classifier(m, run_folder(spark, "classifier-odd"))
     assert preds.count() == m.where("PODate >= DATE '2024-07-01'").select("POID").distinct().count()
+
+
+def test_training_rows_are_spread_over_tasks_by_their_number(spark):
+    from procurespark.operators.learning import spread_over_tasks
+
+    rows = spark.range(0, 1000, 1, 1).withColumnRenamed("id", "POID")
+    per_task = spread_over_tasks(rows, "POID", rows_per_task=100).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert len(per_task) == 10 and sum(per_task) == 1000 and max(per_task) < 200
+    assert spread_over_tasks(rows, "POID").rdd.getNumPartitions() == 1
