@@ -434,3 +434,10 @@ def test_word_by_word_encoding_equals_the_library(texts):
     texts = ["Σ: ALİ, geldi", "<| İ. ALİ.", *texts]
     coded = [np.frombuffer(c, dtype="<u4").tolist() for c in own.encode(texts)]
     assert coded == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_signs_after_a_letter_are_encoded_as_in_the_whole_text():
+    own, library = encoders()
+    # Made up for the test. The normal form of U+0958 ends in a mark, which joins the comma.
+    texts = ["क़, a", "word,### word&&& word.*** word", "zürich!! 4*** x<|endoftext|>, it's'", "İ, ΣΣ."]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in own.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
