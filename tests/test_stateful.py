@@ -181,6 +181,21 @@ def test_incremental_master_takes_batches_in_any_order_and_follows_vendors(spark
     assert rows(store.table()) == rows(whole)
 
 
+def test_a_first_merge_writes_its_rows_once(spark):
+    src = tables_dir("sf0.001")
+    raw, vendors = {n: read_raw(spark, src, n) for n in BATCH_TABLES}, read_raw(spark, src, "vendor_master")
+    one = raw["purchase_orders"].agg(F.max("POID")).first()[0]
+    # Made up for the test: an order that lost its id.
+    lost = {**raw, "purchase_orders": raw["purchase_orders"].withColumn("POID", F.nullif("POID", F.lit(one)))}
+    path = run_folder(spark, "inc-first")
+    store = IncrementalMaster(spark, path, parts=4)
+    assert store.merge(1, lost, vendors)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(f"{path}/batches")
+    assert {r.path.split("/")[-2] for r in files.select("path").collect()} == {"vendors"}
+    known = {**raw, "purchase_orders": raw["purchase_orders"].where(F.col("POID") != one)}
+    assert rows(store.table()) == rows(build_master(*(clean_table(t, TABLES[n]) for n, t in {"vendor_master": vendors, **known}.items())))
+
+
 def test_a_small_merge_reads_and_writes_one_part_however_many_came_before(spark):
     src = tables_dir("sf0.001")
     raw, vendors = {n: read_raw(spark, src, n) for n in BATCH_TABLES}, read_raw(spark, src, "vendor_master")
