@@ -112,6 +112,16 @@ def test_vendor_portal_folders_hold_only_their_vendor(spark):
     assert "BankAccount" not in out.columns and "ContactEmail" not in out.columns
 
 
+def test_vendor_portal_folders_are_written_by_many_tasks(spark):
+    m = jobs.stored_master(spark, tables_dir("sf0.001"))
+    from procurespark.operators.vendors import vendor_scorecard
+
+    path = run_folder(spark, "portal")
+    export_vendor_portal(spark, m, vendor_scorecard(m), path)
+    tasks = {f.split("-")[1] for d in os.listdir(path) if d.startswith("VendorID=") for f in os.listdir(f"{path}/{d}") if f.startswith("part-")}
+    assert len(tasks) > 1
+
+
 def test_refresh_publishes_every_dataset_and_resumes(spark):
     src = tables_dir("sf0.001")
     out = run_folder(spark, f"refresh-{uuid.uuid4().hex[:6]}")
