@@ -183,6 +183,13 @@ def test_near_duplicates_in_a_large_group_of_edited_texts(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == plain.near_groups(rows, 5, 80)
 
 
+def test_sets_that_share_many_ngrams_meet_once(spark):
+    sets = spark.createDataFrame([(s, 20, pos, pos, pos - 1 if pos else None) for s in "ab" for pos in range(5)],
+                                 "set string, size int, pos int, token long, before long")
+    met = sets.alias("p").join(sets.alias("q"), F.expr("p.token = q.token AND p.set < q.set") & near_duplicates._may_meet_first("p", "q", 80))
+    assert [r.pos for r in met.select("p.pos").collect()] == [0]
+
+
 def test_drop_near_duplicates(spark, docs, empty):
     expected = {i for i, (_, c) in plain.near_groups(corpus(), 5, 80).items() if c == i}
     kept = near_duplicates.drop_near_duplicates(clashing(docs))
