delay_risk_predictions: clean and join the tables of a stored master in one shuffle

Symptom: The job shuffled 587 MB for 1.01 million orders with their receipts, invoices and payments.
Evidence: Orders, receipts, invoices and payments were each shuffled by their whole rows to drop repeats, and again by id to join them.
Fix: For a stored master, rows are dealt out by their id first, and repeats are dropped there in the order that the join needs. Vendors keep their own shuffle, so that a dominant vendor is still split.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1182 -> 1176 s, shuffle 5.16 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 16 -> 25 s, peak JVM execution memory of a task 403 -> 377 MB; at 6 GB of input CPU 4938 -> 3875 s, shuffle 38.97 -> 27.60 GB, spill 0.14 -> 0.14 GB, read 9.12 -> 9.12 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 974 -> 1007 MB; with hot keys, at 1 GB of input CPU 1202 -> 991 s, shuffle 4.66 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.61 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,9 +22,18 @@ from procurespark.schemas import TABLES, TableSpec
 UNKNOWN = "Unknown"
 
 
-def dedup_rows(df: DataFrame) -> DataFrame:
-    """Drop rows equal in every column (one shuffle, combined map-side)."""
-    return df.dropDuplicates()
+def dedup_rows(df: DataFrame, key: Column | None = None, key_name: str = "") -> DataFrame:
+    """Drop rows equal in every column (one shuffle, combined map-side).
+
+    With ``key``, rows are dealt out and sorted by it and carry it as column ``key_name``, so a join on it
+    that follows needs neither a shuffle nor a sort of its own.
+    """
+    if key is None:
+        return df.dropDuplicates()
+    same_rows = Window.partitionBy(key_name, *df.columns).orderBy(key_name)
+    first = df.repartition(key).withColumn(key_name, key).withColumn("__copy", F.row_number().over(same_rows)).where("__copy = 1")
+    # Zero and negative zero are equal; like dropDuplicates, this returns zero for both.
+    return first.withColumns({c: F.col(c) + 0.0 for c, kind in df.dtypes if kind == "double"}).drop("__copy")
 
 
 def clean_columns(spec: TableSpec, unknown: str = UNKNOWN) -> list[Column]:
@@ -44,14 +53,22 @@ def clean_columns(spec: TableSpec, unknown: str = UNKNOWN) -> list[Column]:
     return out
 
 
-def clean_table(raw: DataFrame, spec: TableSpec, unknown: str = UNKNOWN) -> DataFrame:
-    """Deduplicate, strip, parse dates and fill nulls of one raw table."""
-    return dedup_rows(raw.select(*spec.columns)).select(*clean_columns(spec, unknown))
+def clean_table(raw: DataFrame, spec: TableSpec, unknown: str = UNKNOWN, join_key: str | None = None) -> DataFrame:
+    """Deduplicate, strip, parse dates and fill nulls of one raw table.
+
+    With ``join_key``, an identifier column, the rows come out dealt and sorted by it, ready for a join.
+    """
+    rows = raw.select(*spec.columns)
+    if join_key is None:
+        return dedup_rows(rows).select(*clean_columns(spec, unknown))
+    key = "__join_id"
+    cleaned = dict(zip(spec.columns, clean_columns(spec, unknown))) | {join_key: F.col(key).alias(join_key)}
+    return dedup_rows(rows, strip_ws(join_key), key).select(*cleaned.values())
 
 
-def clean_all(raw: dict[str, DataFrame], unknown: str = UNKNOWN) -> dict[str, DataFrame]:
-    """Clean each of the five raw tables."""
-    return {name: clean_table(raw[name], TABLES[name], unknown) for name in TABLES}
+def clean_all(raw: dict[str, DataFrame], unknown: str = UNKNOWN, join_keys: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """Clean each of the five raw tables; those named in ``join_keys`` come out ready for a join on that column."""
+    return {name: clean_table(raw[name], TABLES[name], unknown, (join_keys or {}).get(name)) for name in TABLES}
 
 
 def quality_report(raw: DataFrame, spec: TableSpec) -> DataFrame:

@@ -45,6 +45,10 @@ SPEND_BANDS = [
 ]
 SPEND_BAND_TOP = "Strategic (>200K)"
 
+# The column on which each table meets the next one. Vendors are left out: a dominant vendor is only split
+# where its rows come straight from a shuffle.
+JOIN_KEYS = {"purchase_orders": "POID", "goods_receipts": "POID", "invoices": "InvoiceID", "payments": "InvoiceID"}
+
 
 def spend_band(amount):
     out = F.lit(SPEND_BAND_TOP)

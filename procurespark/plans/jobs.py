@@ -51,12 +51,12 @@ def raw_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return read_all_raw(spark, tables_dir)
 
 
-def cleaned_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return cleaning.clean_all(read_all_raw(spark, tables_dir))
+def cleaned_tables(spark: SparkSession, tables_dir: str, join_keys: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    return cleaning.clean_all(read_all_raw(spark, tables_dir), join_keys=join_keys)
 
 
-def master_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = cleaned_tables(spark, tables_dir)
+def master_table(spark: SparkSession, tables_dir: str, join_keys: dict[str, str] | None = None) -> DataFrame:
+    c = cleaned_tables(spark, tables_dir, join_keys)
     return master_ops.build_master(
         c["vendor_master"], c["purchase_orders"], c["goods_receipts"], c["invoices"], c["payments"]
     )
@@ -64,7 +64,7 @@ def master_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stored_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The master table, published once, for jobs that use it more than once."""
-    return published(master_table(spark, tables_dir), run_folder(spark, "master"))
+    return published(master_table(spark, tables_dir, master_ops.JOIN_KEYS), run_folder(spark, "master"))
 
 
 def _clean(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
