delay_risk_predictions: move order rows once where the category profile is small

Symptom: Scoring the same orders shuffled 90 MB in one run and 46 MB in the next.
Evidence: Order rows moved to the category profile whenever Spark had not yet measured it, although it has only a few rows.
Fix: The largest values, which are computed from that profile, are attached first. Its size is then known before the rows would move.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1182 -> 1176 s, shuffle 5.16 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 16 -> 25 s, peak JVM execution memory of a task 403 -> 377 MB; at 6 GB of input CPU 4938 -> 3875 s, shuffle 38.97 -> 27.60 GB, spill 0.14 -> 0.14 GB, read 9.12 -> 9.12 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 974 -> 1007 MB; with hot keys, at 1 GB of input CPU 1202 -> 991 s, shuffle 4.66 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.61 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -98,8 +98,9 @@ def delay_risk_predictions(orders: DataFrame, history: DataFrame | None = None)
         F.datediff("ExpectedDelivery", "PODate").alias("LeadTimeDays"),
     )
     rows = left_join_spread(rows, vendor, "VendorID", spread_by="POID")
-    rows = rows.join(category, "Category", "left")
+    # The maxima need the category profile. Once they are attached its size is known, and rows only move to it if it is large.
     rows = attach_scalars(rows, maxima)
+    rows = rows.join(category, "Category", "left")
     x = rows.withColumns({
         "F1_VendorRisk": r2(F.coalesce("VendorLateRate", F.lit(DEFAULT_VENDOR_LATE_RATE)) * 40.0),
         "F2_LeadTimeRisk": lead_time_risk(F.col("LeadTimeDays")),

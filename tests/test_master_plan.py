@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from procurespark.operators import delay_model
 from procurespark.operators.cleaning import clean_all, clean_table
 from procurespark.operators.master import JOIN_KEYS, build_master
-from procurespark.schemas import PURCHASE_ORDERS, TABLES
+from procurespark.schemas import MASTER, PURCHASE_ORDERS, TABLES
 
 # Made-up orders: repeated and padded rows, missing ids, an id on several orders, and a negative zero.
 ORDERS = [
@@ -45,3 +46,8 @@ def test_master_tables_shuffle_once_for_cleaning_and_joining(spark, fixed_plans)
     raw = {name: spark.createDataFrame([], spec.raw).repartition(2) for name, spec in TABLES.items()}
     # Each table once, vendors and invoices with payments once more for their next join, and the joined orders once for the vendors.
     assert plan_text(build_master(*clean_all(raw, join_keys=JOIN_KEYS).values())).count("Exchange hashpartitioning") == 5 + 3
+
+
+def test_category_profile_is_known_before_rows_move_to_it(spark, fixed_plans):
+    plan = plan_text(delay_model.delay_risk_predictions(spark.createDataFrame([], MASTER)))
+    assert plan.index("SortMergeJoin [Category") < plan.index("BroadcastNestedLoopJoin")
