@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurespark.functions.expressions import mean_money, r2, sum_money0
-from procurespark.functions.joins import attach_scalars
 from procurespark.functions.sqltext import money_avg_sql, money_sum0_sql, r2_sql
 
 ANOMALY_LABEL = "⚠️ Anomaly"
@@ -90,8 +89,9 @@ def spend_trend(m: DataFrame, fill_months: bool = False, sigmas: float = 2.0) ->
     s = F.col("TotalSpend")
     prev = F.lag(s, 1).over(w)
     last_year = F.lag(s, 12).over(w)
-    stats = monthly.agg(F.avg("TotalSpend").alias("_mean"), F.stddev_samp("TotalSpend").alias("_sd"))
-    out = attach_scalars(monthly, stats).select(
+    all_months = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    mean, deviation = F.avg(s).over(all_months), F.stddev_samp(s).over(all_months)
+    out = monthly.select(
         *MONTH_KEYS, "TotalSpend", "OrderCount", "AvgPOValue", "UniqueVendors",
         F.make_date("POYear", "POMonth", F.lit(1)).alias("YearMonth"),
         r2((F.try_divide(s, prev) - 1.0) * 100.0).alias("MoMGrowth_Pct"),
@@ -99,7 +99,7 @@ def spend_trend(m: DataFrame, fill_months: bool = False, sigmas: float = 2.0) ->
         last_year.alias("SpendLastYear"),
         r2(F.try_divide(s - last_year, last_year) * 100.0).alias("YoYGrowth_Pct"),
         F.coalesce(
-            (s > F.col("_mean") + sigmas * F.col("_sd")) | (s < F.col("_mean") - sigmas * F.col("_sd")),
+            (s > mean + sigmas * deviation) | (s < mean - sigmas * deviation),
             F.lit(False),
         ).alias("IsAnomaly"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
-from procurespark.operators import delay_model
+from procurespark.operators import delay_model, trends
 from procurespark.operators.cleaning import clean_all, clean_table
 from procurespark.operators.master import JOIN_KEYS, build_master
 from procurespark.schemas import MASTER, PURCHASE_ORDERS, TABLES
@@ -51,3 +51,7 @@ def test_master_tables_shuffle_once_for_cleaning_and_joining(spark, fixed_plans)
 def test_category_profile_is_known_before_rows_move_to_it(spark, fixed_plans):
     plan = plan_text(delay_model.delay_risk_predictions(spark.createDataFrame([], MASTER)))
     assert plan.index("SortMergeJoin [Category") < plan.index("BroadcastNestedLoopJoin")
+
+
+def test_spend_trend_reads_its_rows_once(spark, fixed_plans):
+    assert plan_text(trends.spend_trend(spark.range(5).selectExpr(*(f"cast(null as {f.dataType.simpleString()}) as {f.name}" for f in MASTER)))).count("Range (") == 1
