@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procurespark.functions.expressions import mean_money, r2, sum_money, sum_money0
+from procurespark.functions.expressions import mean_money, money, r2, sum_money, sum_money0
 from procurespark.functions.joins import attach_scalars
 from procurespark.functions.ranking import top_k
 from procurespark.functions.sqltext import money_avg_sql, money_sum0_sql, money_sum_sql, r2_sql
@@ -29,6 +29,11 @@ def spend_totals(m: DataFrame) -> DataFrame:
     )
 
 
+def spend_groups(m: DataFrame) -> DataFrame:
+    """Spend per category, department and month: few rows that the spend tables by any of these can start from instead of the master."""
+    return m.groupBy("Category", "Department", "POYear", "POMonth").agg(F.sum(money("TotalAmount")).alias("TotalAmount"))
+
+
 def spend_by_category(m: DataFrame) -> DataFrame:
     """Spend per vendor category and its share of all spend (unknown vendors included in the total)."""
     per_cat = m.groupBy("Category").agg(F.sum(F.col("TotalAmount").cast("decimal(18,2)")).alias("_s"))

@@ -43,6 +43,9 @@ ANALYTICS_DATASETS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "delay_risk_predictions": delay_model.delay_risk_predictions,
 }
 
+# Computed from the spend groups, which are stored once, instead of from the master.
+FROM_SPEND_GROUPS = {"spend_by_category", "spend_by_department", "spend_by_month", "category_spend_trend"}
+
 PUBLISHED = (
     CLEAN_DATASETS + ["build_master", "spend_by_category", "spend_by_department", "spend_by_month",
                       "vendor_scorecard", "delay_distribution", "delay_by_vendor", "payment_by_vendor",
@@ -86,14 +89,17 @@ class Refresh:
 
         self.ensure("kpi", "vendor_scorecard", lambda: vendors.vendor_scorecard(m))
         s = self.read("vendor_scorecard")
+        self.ensure("kpi", "spend_groups", lambda: spend.spend_groups(m))
+        groups = self.read("spend_groups")
+        source = lambda name: groups if name in FROM_SPEND_GROUPS else m
         for name, make in KPI_DATASETS.items():
-            self.ensure("kpi", name, lambda mk=make: mk(m, s))
+            self.ensure("kpi", name, lambda mk=make, n=name: mk(source(n), s))
         self.ensure("kpi", "kpi_summary_card", lambda: summary.kpi_summary_card(self.read("kpi_summary")))
         if not is_published(self.spark, self.path("kpi_summary_json")):
             publish_json_object(self.read("kpi_summary"), self.path("kpi_summary_json"))
 
         for name, make in ANALYTICS_DATASETS.items():
-            self.ensure("analytics", name, lambda mk=make: mk(m))
+            self.ensure("analytics", name, lambda mk=make, n=name: mk(source(n)))
 
         counts = [(name, self.read(name).count()) for name in PUBLISHED]
         rows = {name: n for name, n in counts}

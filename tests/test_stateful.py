@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from oracle import tables_dir
-from procurespark.operators import changes, integrity
+from procurespark.operators import changes, integrity, spend, trends
 from procurespark.operators.cleaning import clean_table
 from procurespark.operators.master import build_master
 from procurespark.plans import jobs
@@ -134,6 +134,23 @@ def test_refresh_publishes_every_dataset_and_resumes(spark):
     assert len(summary.columns) == 13 and summary.count() == 1
 
 
+def test_refresh_spend_tables_equal_those_of_the_master(spark):
+    out = run_folder(spark, "refresh-rows")
+    # Made up for the test: every table is empty but for the orders, which have no vendor, no department or no price.
+    folder = run_folder(spark, "refresh-raw")
+    order = lambda i: tuple({"POID": f"P{i}", "PODate": "2024-01-05", "TotalAmount": [None, 0.1, 2.675][i % 3], "Department": ["Ops", None][i % 2]}.get(f.name)
+                            for f in PURCHASE_ORDERS.raw.fields)
+    for name, spec in TABLES.items():
+        spark.createDataFrame([order(i) for i in range(9)] if name == "purchase_orders" else [], spec.raw).write.parquet(f"{folder}/{name}.parquet")
+    refresh_all_outputs(spark, folder, out)
+    assert read_published(spark, f"{out}/spend_groups").count() == 2
+    m = read_published(spark, f"{out}/build_master")
+    wanted = {"spend_by_category": spend.spend_by_category, "spend_by_department": spend.spend_by_department,
+              "spend_by_month": spend.spend_by_month, "category_spend_trend": trends.category_spend_trend}
+    for name, make in wanted.items():
+        assert rows(read_published(spark, f"{out}/{name}")) == rows(make(m))
+
+
 def test_a_refresh_run_is_named_by_the_files_of_the_raw_tables(spark):
     folder = run_folder(spark, "raw-files")
     for name in TABLES:
