@@ -14,7 +14,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from procurespark.operators import cleaning, delay_model, delivery, payment, cycle, spend, summary, trends, vendors
@@ -62,6 +62,7 @@ class Refresh:
         self.raw_dir = raw_dir
         self.out = out_dir.rstrip("/")
         self.log: list[tuple[str, str, float, bool]] = []
+        self.rows: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
@@ -70,12 +71,13 @@ class Refresh:
         return read_published(self.spark, self.path(name))
 
     def ensure(self, stage: str, name: str, make: Callable[[], DataFrame]) -> None:
-        """Publish ``name`` unless an earlier attempt already published it."""
+        """Publish ``name`` unless an earlier attempt already published it. Rows are counted while they are written."""
         if is_published(self.spark, self.path(name)):
             self.log.append((stage, name, 0.0, False))
             return
-        t0 = time.monotonic()
-        publish_parquet(make(), self.path(name))
+        t0, written = time.monotonic(), Observation()
+        publish_parquet(make().observe(written, F.count(F.lit(1)).alias("rows")), self.path(name))
+        self.rows[name] = written.get["rows"]
         self.log.append((stage, name, time.monotonic() - t0, True))
 
     def run(self) -> DataFrame:
@@ -101,14 +103,14 @@ class Refresh:
         for name, make in ANALYTICS_DATASETS.items():
             self.ensure("analytics", name, lambda mk=make, n=name: mk(source(n)))
 
-        counts = [(name, self.read(name).count()) for name in PUBLISHED]
-        rows = {name: n for name, n in counts}
+        # Only what an earlier run published is read to count it.
+        self.rows |= {name: self.read(name).count() for name in PUBLISHED if name not in self.rows}
         log = self.spark.createDataFrame(
-            [(stage, name, float(sec), wrote, rows.get(name)) for stage, name, sec, wrote in self.log],
+            [(stage, name, float(sec), wrote, self.rows.get(name)) for stage, name, sec, wrote in self.log],
             "Stage string, Dataset string, Seconds double, Written boolean, Rows bigint",
         )
         log.coalesce(1).write.mode("append").json(self.path("_run_log"))
-        return self.spark.createDataFrame(counts, "Dataset string, Rows bigint")
+        return self.spark.createDataFrame([(name, self.rows[name]) for name in PUBLISHED], "Dataset string, Rows bigint")
 
 
 def raw_files_digest(spark: SparkSession, raw_dir: str) -> str:

@@ -134,15 +134,19 @@ def test_refresh_publishes_every_dataset_and_resumes(spark):
     assert len(summary.columns) == 13 and summary.count() == 1
 
 
-def test_refresh_spend_tables_equal_those_of_the_master(spark):
-    out = run_folder(spark, "refresh-rows")
+def test_refresh_counts_rows_as_written_and_spend_tables_equal_those_of_the_master(spark, monkeypatch):
+    out, read_again = run_folder(spark, "refresh-rows"), []
     # Made up for the test: every table is empty but for the orders, which have no vendor, no department or no price.
     folder = run_folder(spark, "refresh-raw")
     order = lambda i: tuple({"POID": f"P{i}", "PODate": "2024-01-05", "TotalAmount": [None, 0.1, 2.675][i % 3], "Department": ["Ops", None][i % 2]}.get(f.name)
                             for f in PURCHASE_ORDERS.raw.fields)
     for name, spec in TABLES.items():
         spark.createDataFrame([order(i) for i in range(9)] if name == "purchase_orders" else [], spec.raw).write.parquet(f"{folder}/{name}.parquet")
-    refresh_all_outputs(spark, folder, out)
+    monkeypatch.setattr(type(spark.range(1)), "count", lambda df: read_again.append(df))
+    found = {r.Dataset: r.Rows for r in refresh_all_outputs(spark, folder, out).collect()}
+    monkeypatch.undo()
+    assert not read_again
+    assert found == {name: read_published(spark, f"{out}/{name}").count() for name in found}
     assert read_published(spark, f"{out}/spend_groups").count() == 2
     m = read_published(spark, f"{out}/build_master")
     wanted = {"spend_by_category": spend.spend_by_category, "spend_by_department": spend.spend_by_department,
