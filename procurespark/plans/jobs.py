@@ -445,7 +445,7 @@ def master_from_csv_extracts(spark: SparkSession, extracts_dir: str) -> DataFram
     folder = run_folder(spark, "csv-master")
     found = {name: read_extract(spark, f"{extracts_dir}/{name}", spec, f"{folder}/raw/{name}") for name, spec in TABLES.items()}
     publish_parquet(reduce(DataFrame.unionByName, (damaged for _, damaged in found.values())), f"{folder}/damaged_records")
-    c = cleaning.clean_all({name: rows for name, (rows, _) in found.items()})
+    c = cleaning.clean_all({name: rows for name, (rows, _) in found.items()}, join_keys=master_ops.JOIN_KEYS)
     return published(master_ops.build_master(
         c["vendor_master"], c["purchase_orders"], c["goods_receipts"], c["invoices"], c["payments"]), f"{folder}/master")
 

@@ -8,7 +8,10 @@ import pytest
 from procurespark.operators import delay_model, trends
 from procurespark.operators.cleaning import clean_all, clean_table
 from procurespark.operators.master import JOIN_KEYS, build_master
+from procurespark.plans import jobs
+from procurespark.plans.publish import publish_csv
 from procurespark.schemas import MASTER, PURCHASE_ORDERS, TABLES
+from procurespark.session import run_folder
 
 # Made-up orders: repeated and padded rows, missing ids, an id on several orders, and a negative zero.
 ORDERS = [
@@ -48,6 +51,15 @@ def test_master_tables_shuffle_once_for_cleaning_and_joining(spark, fixed_plans)
     assert plan_text(build_master(*clean_all(raw, join_keys=JOIN_KEYS).values())).count("Exchange hashpartitioning") == 5 + 3
 
 
+def test_master_from_extracts_shuffles_once_for_cleaning_and_joining(spark, fixed_plans, monkeypatch):
+    folder = run_folder(spark, "plan-extracts")
+    for name, spec in TABLES.items():
+        # Made-up rows without any value.
+        publish_csv(spark.createDataFrame([(None,) * len(spec.columns)], spec.raw), f"{folder}/{name}")
+    monkeypatch.setattr(jobs, "published", lambda df, path: df)
+    assert plan_text(jobs.master_from_csv_extracts(spark, folder)).count("Exchange hashpartitioning") == 5 + 3
+
+
 def test_category_profile_is_known_before_rows_move_to_it(spark, fixed_plans):
     plan = plan_text(delay_model.delay_risk_predictions(spark.createDataFrame([], MASTER)))
     assert plan.index("SortMergeJoin [Category") < plan.index("BroadcastNestedLoopJoin")
